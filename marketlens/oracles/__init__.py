@@ -1,0 +1,18 @@
+"""Independent DuckDB SQL stating what each query returns, for testing the Spark plans.
+
+Each `<query>.sql` file here is one SELECT over views named country, city,
+countrylanguage and indicator_revision.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of query name to its DuckDB SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
