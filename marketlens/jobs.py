@@ -264,3 +264,135 @@ def approx_language_country_counts(spark, location):
 
 def life_expectancy_model(spark, location):
     return scoring.life_expectancy_model(_t(spark, location))
+
+
+# Jobs with durable output -------------------------------------------------------
+
+
+def _out(spark: SparkSession, job: str, location: str, output: str | None) -> str:
+    from marketlens.sources.store import output_root
+
+    return output or output_root(spark, job, location_tag(location))
+
+
+def validate_world_data(spark, location, output=None):
+    """Run every check, quarantine offending rows per check; violations per check."""
+    from marketlens.plans.publishing import validate_world_data as run
+
+    return run(_t(spark, location), _out(spark, "validate_world_data", location, output))
+
+
+def build_base_views(spark, location):
+    """Register market_base, country_city_view and country_language_view by name."""
+    from marketlens.plans.publishing import build_base_views as run
+
+    return run(_t(spark, location))
+
+
+def publish_reporting_views(spark, location, output=None):
+    """Write, register and count back the three reporting views."""
+    from marketlens.plans.publishing import publish_reporting_views as run
+
+    return run(_t(spark, location), _out(spark, "publish_reporting_views", location, output))
+
+
+def full_market_report(spark, location, output=None):
+    """The whole analysis end to end; one row per written output."""
+    from marketlens.plans.publishing import full_market_report as run
+
+    return run(_t(spark, location), _out(spark, "full_market_report", location, output))
+
+
+def market_scorecard(spark, location, output=None):
+    """Write the per-market scorecard table and return it as written."""
+    from marketlens.plans.publishing import market_scorecard as build, publish
+
+    target = f"{_out(spark, 'market_scorecard', location, output)}/scorecard"
+    return publish(build(_t(spark, location)), target, "market_scorecard")
+
+
+def market_clusters(spark, location, k=5):
+    from marketlens.plans.clustering import market_clusters as run
+
+    return run(_t(spark, location), k=k)
+
+
+def _rev(spark, location):
+    from marketlens.sources.world import load_revisions
+
+    return load_revisions(spark, location)
+
+
+def invalid_indicator_revisions(spark, location, output=None):
+    """Quarantine revisions that cannot be applied; returns the quarantine as written."""
+    from marketlens.plans.publishing import publish
+    from marketlens.plans.revisions import invalid_indicator_revisions as rows
+
+    target = f"{_out(spark, 'invalid_indicator_revisions', location, output)}/quarantine"
+    return publish(rows(_rev(spark, location), _t(spark, location).country), target, "revision_quarantine")
+
+
+def dedupe_indicator_revisions(spark, location):
+    from marketlens.plans.revisions import dedupe_indicator_revisions as run
+
+    return run(_rev(spark, location))
+
+
+def latest_indicator_values(spark, location):
+    from marketlens.plans.revisions import latest_indicator_values as run
+
+    return run(_rev(spark, location), _t(spark, location).country)
+
+
+def apply_indicator_revisions(spark, location, output=None):
+    """Quarantine invalid revisions and write the refreshed country table atomically."""
+    from marketlens.plans.publishing import publish
+    from marketlens.plans.revisions import invalid_indicator_revisions as invalid, refreshed_country
+
+    out = _out(spark, "apply_indicator_revisions", location, output)
+    rev, country = _rev(spark, location), _t(spark, location).country
+    publish(invalid(rev, country, strict=True), f"{out}/quarantine", "revision_quarantine")
+    return publish(refreshed_country(rev, country), f"{out}/country", "country_refreshed")
+
+
+def out_of_order_revisions(spark, location):
+    from marketlens.plans.revisions import out_of_order_revisions as run
+
+    return run(_rev(spark, location))
+
+
+def market_assessment_after_revisions(spark, location):
+    from marketlens.plans.revisions import refreshed_country
+    from marketlens.sources.world import WorldTables
+
+    t = _t(spark, location)
+    refreshed = refreshed_country(_rev(spark, location), t.country)
+    return scoring.vv_market_assessment(WorldTables(refreshed, t.city, t.countrylanguage))
+
+
+def streaming_indicator_merge(spark, location, output=None):
+    from marketlens.streaming.revisions import streaming_indicator_merge as run
+
+    out = _out(spark, "streaming_indicator_merge", location, output)
+    return run(spark, location, _t(spark, location).country, out, pattern="indicator_revision*.parquet")
+
+
+def daily_revision_counts_streaming(spark, location, output=None):
+    from marketlens.streaming.revisions import daily_revision_counts as run
+
+    out = _out(spark, "daily_revision_counts_streaming", location, output)
+    return run(spark, location, out, pattern="indicator_revision*.parquet")
+
+
+def streaming_city_validation(spark, location, output=None):
+    from marketlens.streaming.cities import streaming_city_validation as run
+
+    out = _out(spark, "streaming_city_validation", location, output)
+    return run(spark, location, out, pattern="city*.parquet")
+
+
+def streaming_largest_cities(spark, location, output=None):
+    from marketlens.streaming.cities import streaming_largest_cities as run
+
+    out = _out(spark, "streaming_largest_cities", location, output)
+    return run(spark, location, _t(spark, location).country, out, pattern="city*.parquet")
