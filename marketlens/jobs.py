@@ -13,11 +13,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import geography, government, income, languages, markets, quality, scoring
-from marketlens.sources.world import load_world_tables, table_row_counts
+from marketlens.sources import world
 
 
 def _t(spark: SparkSession, location: str):
-    return load_world_tables(spark, location)
+    return world.load_world_tables(spark, location)
 
 
 def location_tag(location: str) -> str:
@@ -25,9 +25,9 @@ def location_tag(location: str) -> str:
     return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
 
 
-def load_world_tables_job(spark: SparkSession, location: str) -> DataFrame:
+def load_world_tables(spark: SparkSession, location: str) -> DataFrame:
     """Load and conform the three tables; one row per table with its row count."""
-    return table_row_counts(_t(spark, location))
+    return world.table_row_counts(_t(spark, location))
 
 
 def market_base(spark, location):

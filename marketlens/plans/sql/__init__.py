@@ -1,7 +1,8 @@
 """Independent DuckDB SQL stating what each query returns, for testing the Spark plans.
 
-Each `<query>.sql` file here is one SELECT over views named country, city,
-countrylanguage and indicator_revision.
+Each `<query>.sql` file is one SELECT over views named country, city,
+countrylanguage and indicator_revision, written from the query's definition rather
+than from the Spark plan, so that the two can be compared.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     """Map of query name to its DuckDB SQL text."""
     out = {}
     for entry in resources.files(__name__).iterdir():
