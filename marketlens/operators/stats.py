@@ -44,8 +44,8 @@ def least_squares_2(df: DataFrame, y: Column, x1: Column, x2: Column, min_rows:
     )
     det = F.col("v1") * F.col("v2") - F.col("c12") * F.col("c12")
     ok = (F.col("n") >= min_rows) & (det > F.lit(1e-12) * F.col("v1") * F.col("v2")) & (F.col("vy") > 0)
-    b1 = (F.col("v2") * F.col("c1y") - F.col("c12") * F.col("c2y")) / det
-    b2 = (F.col("v1") * F.col("c2y") - F.col("c12") * F.col("c1y")) / det
+    b1 = F.try_divide(F.col("v2") * F.col("c1y") - F.col("c12") * F.col("c2y"), det)
+    b2 = F.try_divide(F.col("v1") * F.col("c2y") - F.col("c12") * F.col("c1y"), det)
     fitted = s.select(
         "n", "my", "m1", "m2", "vy", "c1y", "c2y", ok.alias("ok"), b1.alias("b1"), b2.alias("b2")
     )
@@ -55,5 +55,5 @@ def least_squares_2(df: DataFrame, y: Column, x1: Column, x2: Column, min_rows:
         F.when(F.col("ok"), F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")).otherwise(null).alias("intercept"),
         F.when(F.col("ok"), F.col("b1")).otherwise(null).alias("b1"),
         F.when(F.col("ok"), F.col("b2")).otherwise(null).alias("b2"),
-        F.when(F.col("ok"), (F.col("b1") * F.col("c1y") + F.col("b2") * F.col("c2y")) / F.col("vy")).otherwise(null).alias("r2"),
+        F.when(F.col("ok"), F.try_divide(F.col("b1") * F.col("c1y") + F.col("b2") * F.col("c2y"), F.col("vy"))).otherwise(null).alias("r2"),
     )
