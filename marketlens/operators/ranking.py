@@ -125,3 +125,64 @@ def top_per_group(
     name = rank_col or "_rank"
     out = df.withColumn(name, fn.over(w)).where(F.col(name) <= k)
     return out if rank_col else out.drop(name)
+
+
+def exclusive_prefix(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    how: str = "sum",
+    out: str = "prefix",
+) -> DataFrame:
+    """Add, per row, the sum or maximum of `value` over the earlier rows of its group.
+
+    Rows must be unique on (group, order). A group may be as large as the whole
+    table: rows are range-sorted on (group, order) and checkpointed, so a large
+    group is spread over many partitions; the prefix inside each partition is a
+    window over one partition's rows, and the totals of earlier partitions are
+    carried over from a table with one row per (partition, group).
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    spark = df.sparkSession
+    shared_folder(spark)
+    keys = [F.asc_nulls_first(g) for g in group]
+    pinned = df.orderBy(*keys, *order).checkpoint(eager=True)
+    tagged = pinned.withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = tagged.withColumn("_in", agg(value).over(inside))
+    totals = tagged.groupBy("_part", *group).agg(agg(value).alias("_tot"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        F.col("_part").alias("_cpart"),
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group)],
+        agg("_tot").over(earlier).alias("_before"),
+    )
+    cond = [F.col("_part") == F.col("_cpart")] + [F.col(g).eqNullSafe(F.col(f"_k{i}")) for i, g in enumerate(group)]
+    joined = rows.join(carried, cond, "inner")
+    if how == "sum":
+        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_before"), F.col("_in"))
+    return joined.select(*df.columns, combined.alias(out))
+
+
+def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str = "ranking") -> DataFrame:
+    """rank() of `value` descending within `group`, NULLs last, for groups of any size.
+
+    A row's rank is one plus the rows of its group with a larger value: rows are
+    counted per (group, value), the counts are summed over larger values with
+    `exclusive_prefix`, and the ranks are joined back on (group, value).
+    """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    prefixed = exclusive_prefix(counts, group, [F.desc_nulls_last(value)], "_cnt", "sum", "_above")
+    keys = [f"_g{i}" for i in range(len(group))]
+    ranks = prefixed.select(
+        *[F.col(g).alias(k) for g, k in zip(group, keys)],
+        F.col(value).alias("_v"),
+        (F.col("_above") + 1).cast("int").alias(out),
+    )
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)] + [F.col(value).eqNullSafe(F.col("_v"))]
+    return df.join(ranks, cond, "inner").select(*df.columns, out)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import classify, mean_rounded, round_ratio, scaled_whole
 from marketlens.operators.groups import label_distribution
-from marketlens.operators.ranking import top_per_group
+from marketlens.operators.ranking import rank_within_groups, top_per_group
 from marketlens.plans.markets import language_profile, market_base
 from marketlens.sources.world import WorldTables
 
@@ -112,9 +112,9 @@ def urban_concentration(t: WorldTables, threshold: float = 35) -> DataFrame:
 def city_ranks_all_countries(t: WorldTables) -> DataFrame:
     """Rank of every city within its country by population, and its share.
 
-    Ranks come from counts per (country, population): a city's rank is one plus the
-    number of cities of its country with a larger population. The running sum runs
-    over distinct populations, so repeated (rounded) populations collapse first.
+    A city's rank is one plus the number of cities of its country with a larger
+    population (`rank_within_groups`), which stays balanced when one country holds a
+    large share of all cities.
     """
     country = t.country.select(
         F.col("Code").alias("CountryCode"),
@@ -129,20 +129,7 @@ def city_ranks_all_countries(t: WorldTables) -> DataFrame:
         F.col("CountryCode").alias("_cc"),
     )
     rows = cities.join(country, F.col("_cc") == F.col("CountryCode"), "inner").drop("_cc")
-    counts = rows.groupBy("CountryCode", "CityPopulation").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = (
-        Window.partitionBy("CountryCode")
-        .orderBy(F.desc_nulls_last("CityPopulation"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranks = counts.select(
-        F.col("CountryCode").alias("_rc"),
-        F.col("CityPopulation").alias("_rp"),
-        (F.coalesce(F.sum("_cnt").over(w), F.lit(0)) + 1).cast("int").alias("ranking"),
-    )
-    ranked = rows.join(
-        ranks, (F.col("CountryCode") == F.col("_rc")) & F.col("CityPopulation").eqNullSafe(F.col("_rp")), "inner"
-    )
+    ranked = rank_within_groups(rows, ["CountryCode"], "CityPopulation")
     return ranked.select(
         "CityID",
         "City",

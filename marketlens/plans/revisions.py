@@ -8,10 +8,11 @@ it. Copies of a revision differ at most in their load time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.groups import first_failed_rule
+from marketlens.operators.ranking import exclusive_prefix
 
 # The indicators a revision may carry; each names a country column.
 INDICATORS = ("Population", "GNP", "LifeExpectancy", "SurfaceArea")
@@ -120,16 +121,22 @@ def out_of_order_revisions(rev: DataFrame) -> DataFrame:
 
     For each revision, the best (latest reported, then larger id) revision loaded
     strictly earlier in its (CountryCode, Indicator) group is a running maximum over
-    load time; the revision is out of order when that one was reported later.
+    load times. Revisions are first reduced to the best one per load time, so the
+    running maximum is exclusive of ties, and it is computed with
+    `exclusive_prefix`, which stays balanced when one group holds most revisions.
     """
     d = dedupe_indicator_revisions(rev)
-    w = (
-        Window.partitionBy("CountryCode", "Indicator")
-        .orderBy(F.unix_micros("LoadedAt"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    group = ["CountryCode", "Indicator"]
+    per_load = d.groupBy(*group, "LoadedAt").agg(F.max(F.struct("ReportedAt", "RevisionID")).alias("_at"))
+    best = exclusive_prefix(per_load, group, [F.asc("LoadedAt")], "_at", "max", "_b").select(
+        F.col("CountryCode").alias("_c"), F.col("Indicator").alias("_i"), F.col("LoadedAt").alias("_l"), "_b"
     )
-    best_before = F.max(F.struct("ReportedAt", "RevisionID")).over(w)
-    rows = d.select("RevisionID", "CountryCode", "Indicator", "ReportedAt", "LoadedAt", best_before.alias("_b"))
+    cond = [
+        F.col("CountryCode").eqNullSafe(F.col("_c")),
+        F.col("Indicator").eqNullSafe(F.col("_i")),
+        F.col("LoadedAt") == F.col("_l"),
+    ]
+    rows = d.join(best, cond, "inner")
     late = rows.where(F.col("_b.ReportedAt") > F.col("ReportedAt"))
     return late.select(
         "RevisionID", "CountryCode", "Indicator", "ReportedAt", "LoadedAt", F.col("_b.RevisionID").alias("newer_revision_id")

@@ -23,6 +23,7 @@ from marketlens.functions.numeric import (
 )
 from marketlens.operators.groups import label_distribution
 from marketlens.operators.normalize import attach_row, minmax_bounds
+from marketlens.operators.ranking import rank_within_groups
 from marketlens.operators.stats import least_squares_2, pearson, pearson_expr
 from marketlens.plans.markets import (
     market_base,
@@ -216,26 +217,6 @@ DEFAULT_SCENARIOS: Tuple[Tuple[str, float, float, float], ...] = (
 )
 
 
-def rank_by_counts(df: DataFrame, group: Sequence[str], value: str, out: str = "ranking") -> DataFrame:
-    """rank() of `value` descending within `group`, NULLs last, from value counts.
-
-    Rank = 1 + rows of the group with a larger value. Counting rows per distinct
-    value first means the window runs over distinct values only, so a group that
-    holds most rows but few distinct values stays small.
-    """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, -1)
-    keys = [f"_g{i}" for i in range(len(group))]
-    ranks = counts.select(
-        *[F.col(g).alias(k) for g, k in zip(group, keys)],
-        F.col(value).alias("_v"),
-        (F.coalesce(F.sum("_cnt").over(w), F.lit(0)) + 1).cast("int").alias(out),
-    )
-    cond = [F.col(g) == F.col(k) for g, k in zip(group, keys)] + [F.col(value).eqNullSafe(F.col("_v"))]
-    joined = df.join(ranks, cond, "inner")
-    return joined.select(*df.columns, out)
-
-
 def scenario_market_scores(
     t: WorldTables, scenarios: Sequence[Tuple[str, float, float, float]] = DEFAULT_SCENARIOS
 ) -> DataFrame:
@@ -257,7 +238,7 @@ def scenario_market_scores(
     scored = norms.crossJoin(F.broadcast(weights)).select(
         "scenario", "Code", F.round(total, 2).cast("double").alias("score")
     )
-    return rank_by_counts(scored, ["scenario"], "score").select("scenario", "Code", "score", "ranking")
+    return rank_within_groups(scored, ["scenario"], "score").select("scenario", "Code", "score", "ranking")
 
 
 # Variables of the correlation matrix, in output order.

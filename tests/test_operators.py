@@ -8,8 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import round_ratio, weighted_score
-from marketlens.operators.ranking import global_row_number, positional_quantiles
-from marketlens.plans.scoring import rank_by_counts
+from marketlens.operators.ranking import exclusive_prefix, global_row_number, positional_quantiles, rank_within_groups
 
 
 @settings(max_examples=15, deadline=None)
@@ -39,9 +38,9 @@ def test_positional_quantiles(spark):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 4))), max_size=40))
-def test_rank_by_counts_equals_rank(spark, rows):
+def test_rank_within_groups_equals_rank(spark, rows):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g string, v long")
-    got = {r.id: r.ranking for r in rank_by_counts(df, ["g"], "v").collect()}
+    got = {r.id: r.ranking for r in rank_within_groups(df, ["g"], "v").collect()}
     w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     want = {r.id: r.ranking for r in df.withColumn("ranking", F.rank().over(w)).collect()}
     assert got == want
@@ -59,3 +58,25 @@ def test_weighted_score_exact_half(spark):
     assert s == 0.55  # 0.2 + 0.175 + 0.175 = 0.55 exactly
     half = spark.createDataFrame([(Decimal("0.5"),)], "a decimal(3,2)")
     assert half.select(weighted_score([(F.col("a"), 0.05)], digits=2).alias("s")).collect()[0].s == 0.03
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 9)), max_size=50, unique=True))
+def test_exclusive_prefix_equals_brute_force(spark, rows):
+    df = spark.createDataFrame([(g, o, o * 7 % 5) for g, o in rows], "g string, o long, x long").repartition(4)
+    got_sum = {(r.g, r.o): r.prefix for r in exclusive_prefix(df, ["g"], [F.asc("o")], "x", "sum").collect()}
+    got_max = {(r.g, r.o): r.prefix for r in exclusive_prefix(df, ["g"], [F.asc("o")], "x", "max").collect()}
+    for g, o in rows:
+        earlier = [o2 * 7 % 5 for g2, o2 in rows if g2 == g and o2 < o]
+        assert got_sum[(g, o)] == sum(earlier)
+        assert got_max[(g, o)] == (max(earlier) if earlier else None)
+
+
+def test_rank_within_a_group_holding_a_third_of_rows(spark):
+    # one group holds a third of the rows, with many ties
+    rows = [(i, "hot" if i % 3 == 0 else f"g{i % 50}", (i * 37) % 101) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, g string, v long")
+    got = {r.id: r.ranking for r in rank_within_groups(df, ["g"], "v").collect()}
+    w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
+    want = {r.id: r.ranking for r in df.withColumn("ranking", F.rank().over(w)).collect()}
+    assert got == want
