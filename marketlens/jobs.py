@@ -269,10 +269,15 @@ def life_expectancy_model(spark, location):
 # Jobs with durable output -------------------------------------------------------
 
 
+# Bumped whenever a job's written layout or streaming state changes, so that a new
+# layout never resumes from a checkpoint written by an older one.
+OUTPUT_LAYOUT = "layout1"
+
+
 def _out(spark: SparkSession, job: str, location: str, output: str | None) -> str:
     from marketlens.sources.store import output_root
 
-    return output or output_root(spark, job, location_tag(location))
+    return output or output_root(spark, OUTPUT_LAYOUT, job, location_tag(location))
 
 
 def validate_world_data(spark, location, output=None):
@@ -396,3 +401,11 @@ def streaming_largest_cities(spark, location, output=None):
 
     out = _out(spark, "streaming_largest_cities", location, output)
     return run(spark, location, _t(spark, location).country, out, pattern="city*.parquet")
+
+
+def weighted_region_summary(spark, location):
+    return geography.weighted_region_summary(_t(spark, location))
+
+
+def top_markets_per_region(spark, location):
+    return scoring.top_markets_per_region(_t(spark, location))

@@ -250,3 +250,28 @@ def top_cities_per_continent(t: WorldTables, k: int = 10) -> DataFrame:
         "CountryCode",
         "Population",
     )
+
+
+def weighted_region_summary(t: WorldTables) -> DataFrame:
+    """Per region, income per head and life expectancy weighted by population.
+
+    The weighted income per head is total product over total population, and the
+    weighted life expectancy is sum(LifeExpectancy * Population) / sum(Population),
+    both rounded exactly; they describe the average inhabitant rather than the
+    average country.
+    """
+    m = market_base(t)
+    g = m.groupBy("Continent", "Region").agg(
+        F.count_distinct("Code").alias("country_count"),
+        F.sum("Population").alias("total_population"),
+        F.sum((F.col("GNP") * F.lit(1000000)).cast("decimal(38,0)")).alias("_gnp"),
+        F.sum(scaled_whole(F.col("LifeExpectancy"), 1) * F.col("Population")).alias("_life"),
+    )
+    return g.select(
+        "Continent",
+        "Region",
+        "country_count",
+        "total_population",
+        round_ratio(F.col("_gnp"), F.col("total_population"), 2).alias("weighted_gnp_per_capita"),
+        round_ratio(F.col("_life"), F.col("total_population") * F.lit(10), 2).alias("weighted_life_expectancy"),
+    )

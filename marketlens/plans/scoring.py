@@ -296,3 +296,21 @@ def life_expectancy_model(t: WorldTables) -> DataFrame:
         F.col("b2").alias("coef_log_gnp_per_capita"),
         "r2",
     )
+
+
+def top_markets_per_region(t: WorldTables, k: int = 3) -> DataFrame:
+    """The k markets with the highest potential score in each region, ties by Code.
+
+    The rank filter is applied before the shuffle by region, so a region with many
+    markets sends only its local leaders.
+    """
+    from marketlens.operators.ranking import top_per_group
+
+    scores = vv_market_assessment(t).select(
+        F.col("CountryCode").alias("Code"), "CountryName", "Region", "market_potential_score"
+    )
+    continents = market_base(t).select(F.col("Code").alias("_code"), "Continent")
+    rows = scores.join(continents, F.col("Code") == F.col("_code"), "inner")
+    order = [F.desc_nulls_last("market_potential_score"), F.asc("Code")]
+    top = top_per_group(rows, ["Region"], order, k=k, keep_ties=False, rank_col="position")
+    return top.select("Continent", "Region", F.col("position").cast("int").alias("position"), "Code", "CountryName", "market_potential_score")
