@@ -1,11 +1,13 @@
 """General DataFrame operators; they know nothing about countries."""
 
-from marketlens.operators.normalize import attach_row, minmax_bounds, minmax_normalize
+from marketlens.operators.normalize import attach_row, log_minmax_normalize, minmax_bounds, minmax_normalize
 from marketlens.operators.ranking import (
+    exclusive_prefix,
     global_row_number,
     iqr_flag,
     positional_quantiles,
     rank_tier,
+    rank_within_groups,
     top_per_group,
 )
 from marketlens.operators.groups import (
@@ -24,6 +26,9 @@ __all__ = [
     "global_row_number",
     "iqr_flag",
     "label_distribution",
+    "log_minmax_normalize",
+    "exclusive_prefix",
+    "rank_within_groups",
     "least_squares_2",
     "minmax_bounds",
     "minmax_normalize",

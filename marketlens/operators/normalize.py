@@ -47,3 +47,12 @@ def minmax_normalize(
         out = out.withColumn(name, F.try_divide(col.cast("double") - lo, hi - lo))
     drop = [c for name in measures for c in (f"{name}_min", f"{name}_max")]
     return out.drop(*drop)
+
+
+def log_minmax_normalize(
+    df: DataFrame,
+    measures: Mapping[str, Column],
+    bounds_from: Optional[DataFrame] = None,
+) -> DataFrame:
+    """Min-max normalisation of natural logs, for skewed positive measures."""
+    return minmax_normalize(df, {name: F.ln(col) for name, col in measures.items()}, bounds_from=bounds_from)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import classify, per_capita
+from marketlens.functions.numeric import per_capita
+from marketlens.operators.groups import segment_by_mean
 from marketlens.operators.normalize import attach_row, minmax_bounds
 from marketlens.sources.world import WorldTables
 
@@ -121,13 +122,12 @@ def segmentation_features(t: WorldTables) -> DataFrame:
 
 def segment_markets(features: DataFrame, margin: float = 0.1) -> DataFrame:
     """Label each row with its market type, relative to the mean row."""
-    means = features.agg(F.avg("p").alias("mp"), F.avg("g").alias("mg"), F.avg("l").alias("ml"))
     p, g, l = F.col("p"), F.col("g"), F.col("l")
-    mp, mg, ml = F.col("mp"), F.col("mg"), F.col("ml")
+    mp, mg, ml = F.col("p_mean"), F.col("g_mean"), F.col("l_mean")
     rules = [
         ((p > mp + margin) & (g > mg + margin), HIGH_VALUE),
         ((p > mp) & (g <= mg), EMERGING),
         ((p <= mp) & (g > mg + margin), NICHE_PREMIUM),
         ((g < mg) & (l > ml + margin), CHALLENGING),
     ]
-    return attach_row(features, means).withColumn("market_type", classify(rules, MID_TIER)).drop("mp", "mg", "ml")
+    return segment_by_mean(features, ["p", "g", "l"], rules, MID_TIER, out="market_type")
