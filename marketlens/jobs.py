@@ -409,3 +409,10 @@ def weighted_region_summary(spark, location):
 
 def top_markets_per_region(spark, location):
     return scoring.top_markets_per_region(_t(spark, location))
+
+
+def indicator_snapshots(spark, location):
+    """Each country's indicator values at every year start, as the feed knew them then."""
+    from marketlens.plans.revisions import indicator_snapshots as run
+
+    return run(_rev(spark, location), _t(spark, location).country)

@@ -8,11 +8,12 @@ it. Copies of a revision differ at most in their load time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.groups import first_failed_rule
 from marketlens.operators.ranking import exclusive_prefix
+from marketlens.sources.store import shared_folder
 
 # The indicators a revision may carry; each names a country column.
 INDICATORS = ("Population", "GNP", "LifeExpectancy", "SurfaceArea")
@@ -141,3 +142,54 @@ def out_of_order_revisions(rev: DataFrame) -> DataFrame:
     return late.select(
         "RevisionID", "CountryCode", "Indicator", "ReportedAt", "LoadedAt", F.col("_b.RevisionID").alias("newer_revision_id")
     )
+
+
+def indicator_snapshots(rev: DataFrame, country: DataFrame) -> DataFrame:
+    """Value of each indicator of each country at the start of every year, as then known.
+
+    A snapshot at instant `AsOf` (1 January, 00:00 UTC) sees the valid revisions
+    that were both reported and loaded by then, and keeps the one reported last
+    (ties by larger id), as `latest_indicator_values` does for today. Snapshots run
+    up to the first year start after the latest revision; a figure appears from the
+    first snapshot that knows it.
+
+    Each revision falls into the first snapshot at or after the later of its report
+    and load times. The best revision per (country, indicator, snapshot) is an
+    aggregate that combines on the map side; it is checkpointed, so the feed is
+    scanned once. A running maximum over each figure's snapshots then carries the
+    value forward and fills the years without revisions. A window partition holds
+    one row per snapshot year of one figure, however many revisions it has.
+    """
+    spark = rev.sparkSession
+    shared_folder(spark)
+    valid = valid_revisions(rev, country).where(F.col("ReportedAt").isNotNull() & F.col("LoadedAt").isNotNull())
+    known = F.to_utc_timestamp(F.greatest("ReportedAt", "LoadedAt"), F.current_timezone())
+    start_year = F.year(known) + F.when(known == F.date_trunc("year", known), 0).otherwise(1)
+    per_year = (
+        valid.groupBy("CountryCode", "Indicator", start_year.alias("_year"))
+        .agg(F.max(F.struct("ReportedAt", "RevisionID", "Value")).alias("_best"))
+        .checkpoint(eager=True)
+    )
+    last = per_year.agg(F.max("_year").alias("_last"))
+    figure = Window.partitionBy("CountryCode", "Indicator").orderBy("_year")
+    carried = per_year.select(
+        "CountryCode",
+        "Indicator",
+        "_year",
+        F.max("_best").over(figure.rowsBetween(Window.unboundedPreceding, 0)).alias("_best"),
+        (F.lead("_year").over(figure) - 1).alias("_until"),
+    )
+    spans = carried.crossJoin(F.broadcast(last)).select(
+        "CountryCode",
+        "Indicator",
+        F.explode(F.sequence("_year", F.coalesce("_until", "_last"))).alias("_year"),
+        "_best",
+    )
+    return spans.select(
+        "CountryCode",
+        "Indicator",
+        F.make_timestamp(F.col("_year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).alias("AsOf"),
+        F.col("_best.Value").alias("Value"),
+        F.col("_best.ReportedAt").alias("ReportedAt"),
+        F.col("_best.RevisionID").alias("RevisionID"),
+    )
