@@ -416,3 +416,13 @@ def indicator_snapshots(spark, location):
     from marketlens.plans.revisions import indicator_snapshots as run
 
     return run(_rev(spark, location), _t(spark, location).country)
+
+
+def segment_migration(spark, location):
+    """Markets whose segment changes once the strictly valid revisions are applied."""
+    from marketlens.plans.revisions import refreshed_country
+    from marketlens.sources.world import WorldTables
+
+    t = _t(spark, location)
+    after = WorldTables(refreshed_country(_rev(spark, location), t.country), t.city, t.countrylanguage)
+    return scoring.segment_migration(t, after)

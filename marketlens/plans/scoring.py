@@ -141,6 +141,30 @@ def vv_market_segmentation(t: WorldTables, margin: float = 0.1) -> DataFrame:
     )
 
 
+def segment_migration(before: WorldTables, after: WorldTables, margin: float = 0.1) -> DataFrame:
+    """Markets whose segment differs between two versions of the tables.
+
+    Both sides are segmented in full (each against its own means and bounds) and
+    joined on the country code; a country that is a segmented market on one side
+    only has NULL for the other segment.
+    """
+    old = vv_market_segmentation(before, margin).select(
+        F.col("CountryCode").alias("_old_code"),
+        F.col("CountryName").alias("_old_name"),
+        F.col("Region").alias("_old_region"),
+        F.col("market_type").alias("segment_before"),
+    )
+    new = vv_market_segmentation(after, margin).withColumnRenamed("market_type", "segment_after")
+    joined = old.join(new, F.col("_old_code") == F.col("CountryCode"), "full_outer")
+    return joined.where(~F.col("segment_before").eqNullSafe(F.col("segment_after"))).select(
+        F.coalesce("CountryCode", "_old_code").alias("CountryCode"),
+        F.coalesce("CountryName", "_old_name").alias("CountryName"),
+        F.coalesce("Region", "_old_region").alias("Region"),
+        "segment_before",
+        "segment_after",
+    )
+
+
 def segment_distribution(t: WorldTables) -> DataFrame:
     """Count and share of markets per segment; the share divides by all markets."""
     seg = segment_markets(segmentation_features(t)).select("market_type")
