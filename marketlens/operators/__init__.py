@@ -6,6 +6,7 @@ from marketlens.operators.ranking import (
     global_row_number,
     iqr_flag,
     positional_quantiles,
+    positional_values,
     rank_tier,
     rank_within_groups,
     top_per_group,
@@ -34,6 +35,7 @@ __all__ = [
     "minmax_normalize",
     "pearson",
     "positional_quantiles",
+    "positional_values",
     "rank_tier",
     "rule_violations",
     "segment_by_mean",

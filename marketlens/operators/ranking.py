@@ -10,7 +10,7 @@ per partition, are broadcast.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_FLOOR, Decimal
 from typing import Sequence, Union
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,6 +79,95 @@ def positional_quantiles(
     return ranked.agg(*aggs)
 
 
+def positional_values(
+    df: DataFrame, value: str, probs: dict, buckets: int = 4096, accuracy: int = 10000
+) -> DataFrame:
+    """One row: `n` and, per named p, the value at 1-based position floor(p * n).
+
+    For an integral column, ascending, NULLs left out; a position of 0 gives NULL.
+    The result equals `positional_quantiles` over `global_row_number`, but nothing
+    is sorted. The first pass takes n, the bounds and a quantile sketch whose rank
+    error is at most n / `accuracy`, and reads from it a value range that must
+    hold each wanted position. Every later pass counts, per wanted position, the
+    rows below its range (once, to check the range; a range that fails the check
+    falls back to the full bounds) and the rows per value bucket inside it, and
+    narrows the range to the smallest and largest value of the bucket that holds
+    the position. A pass is one scan of one column with a range filter, and only
+    the histogram, at most `buckets` + 1 rows per position, reaches the driver.
+    A value repeated in a third of the rows ends the search as soon as its bucket
+    holds nothing else.
+    """
+    spark = df.sparkSession
+    v = df.select(F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    wanted = {}
+    for name, p in probs.items():
+        wanted[name] = Decimal(str(p))
+    brackets = []
+    for p in wanted.values():
+        spread = Decimal(3) / accuracy
+        brackets += [float(max(Decimal(0), p - spread)), float(min(Decimal(1), p + spread))]
+    head = v.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("_v").alias("lo"),
+        F.max("_v").alias("hi"),
+        F.percentile_approx("_v", brackets or [0.5], accuracy).alias("approx"),
+    ).first()
+    n = int(head.n)
+    search = {}
+    for i, (name, p) in enumerate(wanted.items()):
+        k = int((p * n).to_integral_value(rounding=ROUND_FLOOR))
+        if k >= 1:
+            lo, hi = head.approx[2 * i], head.approx[2 * i + 1]
+            search[name] = {"k": k, "lo": lo, "hi": hi, "below": None, "min": head.lo, "max": head.hi}
+        else:
+            search[name] = None
+    while True:
+        open_ = [s for s in search.values() if s is not None and (s["below"] is None or s["lo"] < s["hi"])]
+        if not open_:
+            break
+        picks, ranges = [], []
+        for i, s in enumerate(open_):
+            width = -(-(s["hi"] - s["lo"] + 1) // buckets)
+            inside = (F.col("_v") >= F.lit(s["lo"])) & (F.col("_v") <= F.lit(s["hi"]))
+            bucket = F.expr(f"cast((cast(_v as decimal(20,0)) - ({s['lo']})) div {width} as int)")
+            pick = F.when(inside, F.struct(F.lit(i).alias("t"), bucket.alias("b")))
+            if s["below"] is None:
+                pick = pick.when(F.col("_v") < F.lit(s["lo"]), F.struct(F.lit(i).alias("t"), F.lit(-1).alias("b")))
+                ranges.append(F.col("_v") <= F.lit(s["hi"]))
+            else:
+                ranges.append(inside)
+            picks.append(pick)
+        any_range = ranges[0]
+        for r in ranges[1:]:
+            any_range = any_range | r
+        tagged = v.where(any_range).select(
+            F.explode(F.filter(F.array(*picks), lambda x: x.isNotNull())).alias("_p"), "_v"
+        )
+        hist = (
+            tagged.groupBy(F.col("_p.t").alias("t"), F.col("_p.b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
+            .collect()
+        )
+        for i, s in enumerate(open_):
+            rows = sorted((r for r in hist if r.t == i), key=lambda r: r.b)
+            if s["below"] is None:
+                below = sum(r.c for r in rows if r.b < 0)
+                rows = [r for r in rows if r.b >= 0]
+                if not below < s["k"] <= below + sum(r.c for r in rows):
+                    s.update(lo=s["min"], hi=s["max"], below=0)
+                    continue
+                s["below"] = below
+            for row in rows:
+                if s["below"] + row.c >= s["k"]:
+                    s["lo"], s["hi"] = row.mn, row.mx
+                    break
+                s["below"] += row.c
+    names = list(probs)
+    schema = ", ".join(["n bigint"] + [f"`{name}` bigint" for name in names])
+    row = [n] + [search[name]["lo"] if search[name] is not None else None for name in names]
+    return spark.createDataFrame([row], schema)
+
+
 def iqr_flag(value: Column, q1: Column, q3: Column, k: Union[float, str] = 1.5) -> Column:
     """'High Outlier' above q3 + k*iqr, 'Low Outlier' below q1 - k*iqr, else 'Normal'."""
     iqr = q3 - q1

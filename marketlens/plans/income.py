@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.groups import label_distribution
 from marketlens.operators.normalize import attach_row
-from marketlens.operators.ranking import global_row_number, iqr_flag, position_at, positional_quantiles, rank_tier
+from marketlens.operators.ranking import (
+    global_row_number,
+    iqr_flag,
+    positional_quantiles,
+    positional_values,
+    rank_tier,
+)
 from marketlens.plans.markets import market_base, market_measures
 from marketlens.sources.world import WorldTables
 
@@ -61,23 +67,26 @@ def city_global_rank(t: WorldTables) -> DataFrame:
     return global_row_number(cities, [F.asc("Population"), F.asc("ID")]).select("ID", "Population", "row_num", "n")
 
 
-def _city_quartiles(ranked: DataFrame) -> DataFrame:
-    at = lambda p: F.max(F.when(F.col("row_num") == position_at(p, F.col("n")), F.col("Population")))
-    q = ranked.agg(F.count(F.lit(1)).cast("long").alias("n"), at(QUARTILES["q1"]).alias("q1"), at(QUARTILES["q3"]).alias("q3"))
+def _city_quartiles(cities: DataFrame) -> DataFrame:
+    q = positional_values(cities, "Population", QUARTILES)
     return q.select("n", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def city_population_quartiles(t: WorldTables) -> DataFrame:
-    """n and the positional first and third quartiles of city population."""
-    return _city_quartiles(city_global_rank(t))
+    """n and the positional first and third quartiles of city population.
+
+    The value at a position does not depend on how equal populations are ordered,
+    so the quartiles come from `positional_values`, which scans the population
+    column a few times instead of sorting the city table.
+    """
+    return _city_quartiles(t.city.select("Population"))
 
 
 def city_population_outliers(t: WorldTables, k: float = 1.5) -> DataFrame:
     """Cities flagged against the interquartile fences of all cities."""
     cities = t.city.where(F.col("Population").isNotNull()).select("ID", "CountryCode", "Population")
-    ranked = global_row_number(cities, [F.asc("Population"), F.asc("ID")])
-    quart = _city_quartiles(ranked).select("q1", "q3")
-    rows = attach_row(ranked, quart)
+    quart = _city_quartiles(cities).select("q1", "q3")
+    rows = attach_row(cities, quart)
     return rows.select(
         "ID", "CountryCode", "Population", iqr_flag(F.col("Population"), F.col("q1"), F.col("q3"), k).alias("outlier_flag")
     )

@@ -8,7 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import round_ratio, weighted_score
-from marketlens.operators.ranking import exclusive_prefix, global_row_number, positional_quantiles, rank_within_groups
+from marketlens.operators.ranking import (
+    exclusive_prefix,
+    global_row_number,
+    positional_quantiles,
+    positional_values,
+    rank_within_groups,
+)
 
 
 @settings(max_examples=15, deadline=None)
@@ -80,3 +86,32 @@ def test_rank_within_a_group_holding_a_third_of_rows(spark):
     w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     want = {r.id: r.ranking for r in df.withColumn("ranking", F.rank().over(w)).collect()}
     assert got == want
+
+
+def _value_at(values, p):
+    ordered = sorted(v for v in values if v is not None)
+    k = int((Decimal(p) * len(ordered)).to_integral_value(rounding="ROUND_FLOOR"))
+    return ordered[k - 1] if k >= 1 else None
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-(2**62), 2**62), st.integers(-3, 3)), max_size=60),
+    st.sampled_from([2, 3, 16]),
+    st.sampled_from([1, 100, 10000]),
+)
+def test_positional_values_equal_sorted_positions(spark, values, buckets, accuracy):
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(3)
+    probs = {"q1": "0.25", "med": "0.5", "q3": "0.75", "top": "1"}
+    got = positional_values(df, "v", probs, buckets=buckets, accuracy=accuracy).collect()[0]
+    assert got.n == sum(v is not None for v in values)
+    for name, p in probs.items():
+        assert got[name] == _value_at(values, p), name
+
+
+def test_positional_values_with_one_hot_value(spark):
+    # a third of the rows share one value
+    values = [7 if i % 3 == 0 else i * 1000 for i in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = positional_values(df, "v", {"q1": "0.25", "q3": "0.75"}, buckets=8).collect()[0]
+    assert (got.q1, got.q3) == (_value_at(values, "0.25"), _value_at(values, "0.75"))
