@@ -8,7 +8,7 @@ find an orphan; `referential_integrity` is the real check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.groups import rule_violations
@@ -195,17 +195,19 @@ def validation_checks(t: WorldTables) -> list[tuple[str, DataFrame]]:
 
 
 def preview(df: DataFrame, key: list[str], n: int = 10, table_name: str | None = None) -> DataFrame:
-    """The first n rows in key order (NULLs first), each as a JSON string."""
-    ordered = df.orderBy(*[F.asc_nulls_first(k) for k in key]).limit(n)
-    payload = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
-    order = [F.asc_nulls_first(k) for k in key] + [F.asc(payload)]
-    from pyspark.sql import Window
+    """The first n rows in key order (NULLs first), each as a JSON string.
 
-    w = Window.orderBy(*order)
-    return ordered.select(
+    Rows with equal keys are ordered by their JSON text, so the preview is the same
+    on every run. The limit is a top-n per partition, so at most n rows per task
+    move before the final pick.
+    """
+    payload = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    order = [F.asc_nulls_first(k) for k in key] + [F.asc("row_json")]
+    first = df.select(*[F.col(f"`{k}`") for k in key], payload.alias("row_json")).orderBy(*order).limit(n)
+    return first.select(
         F.lit(table_name).alias("table_name"),
-        F.row_number().over(w).alias("row_position"),
-        payload.alias("row_json"),
+        F.row_number().over(Window.orderBy(*order)).alias("row_position"),
+        "row_json",
     )
 
 
