@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.numeric import (
-    decimal_literal,
     per_capita_rounded,
     round_ratio,
     scaled_whole,

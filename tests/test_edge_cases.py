@@ -1,7 +1,6 @@
 """Every job on empty tables and on a one-market world: no errors, sensible results."""
 
 import inspect
-from decimal import Decimal
 
 import pytest
 
