@@ -3,7 +3,6 @@
 import json
 import os
 
-
 from marketlens import jobs
 from marketlens.plans import geography, government, income, languages, quality, revisions, scoring
 from marketlens.sources.store import latest_version, read_latest, write_version
