@@ -5,9 +5,11 @@ from marketlens.operators.ranking import (
     exclusive_prefix,
     global_row_number,
     iqr_flag,
+    iqr_outliers,
     positional_quantiles,
     positional_values,
     rank_tier,
+    rank_tiers,
     rank_within_groups,
     top_per_group,
 )
@@ -26,6 +28,7 @@ __all__ = [
     "first_failed_rule",
     "global_row_number",
     "iqr_flag",
+    "iqr_outliers",
     "label_distribution",
     "log_minmax_normalize",
     "exclusive_prefix",
@@ -37,6 +40,7 @@ __all__ = [
     "positional_quantiles",
     "positional_values",
     "rank_tier",
+    "rank_tiers",
     "rule_violations",
     "segment_by_mean",
     "top_per_group",

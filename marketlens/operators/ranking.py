@@ -195,6 +195,46 @@ def rank_tier(
     )
 
 
+def iqr_outliers(
+    df: DataFrame, value: str, key: Sequence[str], k: Union[float, str] = 1.5, out: str = "outlier_flag"
+) -> DataFrame:
+    """Every row of `df` with its IQR flag against the quartiles of `value`.
+
+    Quartiles are the values at positions floor(0.25 n) and floor(0.75 n) of the
+    non-NULL values ordered by (value, key); a NULL value gets a NULL flag. An
+    integral column is searched with `positional_values`, any other is ranked
+    with `global_row_number`.
+    """
+    present = df.where(F.col(value).isNotNull())
+    if df.schema[value].dataType.typeName() in ("byte", "short", "integer", "long"):
+        quart = positional_values(present, value, {"q1": "0.25", "q3": "0.75"}).select("q1", "q3")
+    else:
+        ranked = global_row_number(present.select(value, *key), [F.asc(value), *[F.asc(c) for c in key]])
+        quart = positional_quantiles(ranked, value, {"q1": "0.25", "q3": "0.75"})
+    flag = F.when(F.col(value).isNotNull(), iqr_flag(F.col(value), F.col("_q1"), F.col("_q3"), k))
+    stats = quart.select(F.col("q1").alias("_q1"), F.col("q3").alias("_q3"))
+    return df.crossJoin(F.broadcast(stats)).select(*[F.col(f"`{c}`") for c in df.columns], flag.alias(out))
+
+
+def rank_tiers(
+    df: DataFrame,
+    value: str,
+    key: Sequence[str],
+    labels: Sequence[str] = ("Bottom", "Middle", "Top"),
+    low: Union[float, str] = 0.1,
+    high: Union[float, str] = 0.9,
+    out: str = "tier",
+) -> DataFrame:
+    """Rows with a non-NULL `value`, their position by (value, key) and their tier.
+
+    The tier is the top label above position high * n, the bottom label at or below
+    low * n, else the middle one (`rank_tier`).
+    """
+    present = df.where(F.col(value).isNotNull())
+    ranked = global_row_number(present, [F.asc(value), *[F.asc(c) for c in key]])
+    return ranked.withColumn(out, rank_tier(F.col("row_num"), F.col("n"), labels, low, high))
+
+
 def top_per_group(
     df: DataFrame,
     by: Sequence[str],

@@ -15,9 +15,11 @@ from marketlens.operators.normalize import attach_row
 from marketlens.operators.ranking import (
     global_row_number,
     iqr_flag,
+    iqr_outliers,
     positional_quantiles,
     positional_values,
     rank_tier,
+    rank_tiers,
 )
 from marketlens.plans.markets import market_base, market_measures
 from marketlens.sources.world import WorldTables
@@ -85,17 +87,13 @@ def city_population_quartiles(t: WorldTables) -> DataFrame:
 def city_population_outliers(t: WorldTables, k: float = 1.5) -> DataFrame:
     """Cities flagged against the interquartile fences of all cities."""
     cities = t.city.where(F.col("Population").isNotNull()).select("ID", "CountryCode", "Population")
-    quart = _city_quartiles(cities).select("q1", "q3")
-    rows = attach_row(cities, quart)
-    return rows.select(
-        "ID", "CountryCode", "Population", iqr_flag(F.col("Population"), F.col("q1"), F.col("q3"), k).alias("outlier_flag")
-    )
+    return iqr_outliers(cities, "Population", ["ID"], k)
 
 
 def city_population_tiers(t: WorldTables, low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Bottom, middle and top tier of every city by its population position."""
-    ranked = city_global_rank(t)
-    return ranked.select("ID", "row_num", rank_tier(F.col("row_num"), F.col("n"), CITY_TIERS, low, high).alias("tier"))
+    cities = t.city.select("ID", "Population")
+    return rank_tiers(cities, "Population", ["ID"], CITY_TIERS, low, high).select("ID", "row_num", "tier")
 
 
 def approx_income_quartiles(t: WorldTables, accuracy: int = 10000, k: float = 1.5) -> DataFrame:

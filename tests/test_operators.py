@@ -11,8 +11,10 @@ from marketlens.functions.numeric import round_ratio, weighted_score
 from marketlens.operators.ranking import (
     exclusive_prefix,
     global_row_number,
+    iqr_outliers,
     positional_quantiles,
     positional_values,
+    rank_tiers,
     rank_within_groups,
 )
 
@@ -115,3 +117,40 @@ def test_positional_values_with_one_hot_value(spark):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     got = positional_values(df, "v", {"q1": "0.25", "q3": "0.75"}, buckets=8).collect()[0]
     assert (got.q1, got.q3) == (_value_at(values, "0.25"), _value_at(values, "0.75"))
+
+
+def _flag(v, q1, q3, k=Decimal("1.5")):
+    if v is None:
+        return None
+    iqr = q3 - q1
+    return "High Outlier" if v > q3 + k * iqr else "Low Outlier" if v < q1 - k * iqr else "Normal"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), max_size=40), st.booleans())
+def test_iqr_outliers_brute_force(spark, values, as_double):
+    kind = "double" if as_double else "long"
+    rows = [(i, None if v is None else (float(v) if as_double else v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, f"id long, v {kind}").repartition(2)
+    got = {r.id: r.outlier_flag for r in iqr_outliers(df, "v", ["id"]).collect()}
+    q1, q3 = _value_at(values, "0.25"), _value_at(values, "0.75")
+    want = {}
+    for i, v in enumerate(values):
+        want[i] = None if q1 is None or q3 is None else _flag(None if v is None else Decimal(v), Decimal(q1), Decimal(q3))
+    if q1 is None or q3 is None:
+        assert all(f in (None, "Normal") for f in got.values())
+    else:
+        assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 5)), max_size=40))
+def test_rank_tiers_brute_force(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long").repartition(2)
+    got = {r.id: (r.row_num, r.tier) for r in rank_tiers(df, "v", ["id"]).collect()}
+    order = sorted((v, i) for i, v in enumerate(values) if v is not None)
+    n = len(order)
+    want = {}
+    for pos, (_, i) in enumerate(order, start=1):
+        want[i] = (pos, "Top" if pos > Decimal("0.9") * n else "Bottom" if pos <= Decimal("0.1") * n else "Middle")
+    assert got == want
