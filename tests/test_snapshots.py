@@ -64,3 +64,18 @@ def test_snapshot_boundaries(spark, data_dir):
         ("Population", 2023): (Decimal("5.00"), 5),
         ("Population", 2024): (Decimal("5.00"), 5),
     }
+
+
+def test_snapshots_do_not_depend_on_session_time_zone(spark, data_dir):
+    t = load_world_tables(spark, f"{data_dir}/odd")
+    rev = load_revisions(spark, f"{data_dir}/odd")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            snaps = revisions.indicator_snapshots(rev, t.country)
+            seen.append({tuple(r) for r in snaps.select("CountryCode", "Indicator", F.col("AsOf").cast("long"), "RevisionID").collect()})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] and seen[0] == seen[1] == seen[2]
