@@ -136,11 +136,13 @@ def test_iqr_outliers_brute_force(spark, values, as_double):
     q1, q3 = _value_at(values, "0.25"), _value_at(values, "0.75")
     want = {}
     for i, v in enumerate(values):
-        want[i] = None if q1 is None or q3 is None else _flag(None if v is None else Decimal(v), Decimal(q1), Decimal(q3))
-    if q1 is None or q3 is None:
-        assert all(f in (None, "Normal") for f in got.values())
-    else:
-        assert got == want
+        if v is None:
+            want[i] = None
+        elif q1 is None or q3 is None:
+            want[i] = "Normal"
+        else:
+            want[i] = _flag(Decimal(v), Decimal(q1), Decimal(q3))
+    assert got == want
 
 
 @settings(max_examples=10, deadline=None)
