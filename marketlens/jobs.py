@@ -426,3 +426,10 @@ def segment_migration(spark, location):
     t = _t(spark, location)
     after = WorldTables(refreshed_country(_rev(spark, location), t.country), t.city, t.countrylanguage)
     return scoring.segment_migration(t, after)
+
+
+def city_population_deciles(spark, location):
+    """Exact deciles of city population, found without sorting the city table."""
+    from marketlens.plans.income import city_population_deciles as run
+
+    return run(_t(spark, location))

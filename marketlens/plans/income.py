@@ -96,6 +96,18 @@ def city_population_tiers(t: WorldTables, low: float = 0.1, high: float = 0.9) -
     return rank_tiers(cities, "Population", ["ID"], CITY_TIERS, low, high).select("ID", "row_num", "tier")
 
 
+def city_population_deciles(t: WorldTables) -> DataFrame:
+    """Exact positional deciles of city population: per p in 0.1 .. 0.9, the value at floor(p n).
+
+    The exact companion of `approx_city_population_percentiles`, in the same shape;
+    found with `positional_values`, so the city table is scanned, not sorted.
+    """
+    probs = {f"d{i}": f"0.{i}" for i in range(1, 10)}
+    row = positional_values(t.city.select("Population"), "Population", probs)
+    pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(name).alias("value")) for name, p in probs.items()])
+    return row.select(F.explode(pairs).alias("pv")).select("pv.p", "pv.value")
+
+
 def approx_income_quartiles(t: WorldTables, accuracy: int = 10000, k: float = 1.5) -> DataFrame:
     """Approximate quartiles of income per head and the IQR fences, in one pass.
 
