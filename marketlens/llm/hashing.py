@@ -38,6 +38,15 @@ def blocks(batch: pa.RecordBatch, column: str = "text", limit: int = BLOCK_BYTES
         start = stop
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in one array, and the places where each begins and the last ends."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
 class Words:
     """The words of a block of texts: their hashes and where each text's words lie.
 
@@ -46,11 +55,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        texts = texts.cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        raw = texts.buffers()[2]
-        data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
-        offsets = offsets - offsets[0]
+        data, offsets = text_bytes(texts)
         inside = (data != 32) & ((data < 9) | (data > 13))
         # A word also ends where its text ends, even if the next text starts with a word.
         begins = inside.copy()

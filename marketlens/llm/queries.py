@@ -6,10 +6,11 @@ Each function takes a session and the folder that holds `documents.parquet`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import quality_rules
+from marketlens.llm import text as T
+from marketlens.llm import quality_rules, secret_scan, sharding
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,3 +28,35 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         quality_rules.passes(quality_rules.STRICT).alias("kept"),
         "failed_rules",
     )
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, separated by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _of_kinds(spans: str, *kinds: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+
+def _span_columns(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    """The count of each base kind, the digest of the base spans, and all spans."""
+    counts = [F.size(_of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    digest = F.sha2(_joined(_of_kinds(spans, *kinds)), 256)
+    return [*counts, digest.alias("base_sha256"), _joined(F.col(spans)).alias("spans")]
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the basic kinds, and all spans."""
+    found = secret_scan.find_secrets(_read(spark, folder, "documents"))
+    return found.select("doc_id", *_span_columns("secrets", ("assign", "access", "hex")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards whose row counts differ by at most one."""
+    text = T.or_empty(F.col("text"))
+    rows = _read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = sharding.assign_shards(rows, 8)
+    return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
