@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
-from marketlens.llm import quality_rules, secret_scan, sharding
+from marketlens.llm import ngram_join, quality_rules, secret_scan, sharding
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +60,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     placed = sharding.assign_shards(rows, 8)
     return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group, copies and number of links of every document among near-duplicates."""
+    return ngram_join.similar_groups(_read(spark, folder, "documents"))
