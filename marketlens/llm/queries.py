@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
-from marketlens.llm import ngram_join, quality_rules, secret_scan, sharding
+from marketlens.llm import ngram_join, passage_dedup, quality_rules, secret_scan, sharding
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +65,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group, copies and number of links of every document among near-duplicates."""
     return ngram_join.similar_groups(_read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    found = passage_dedup.remove_repeated_passages(_read(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
