@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
-from marketlens.llm import ngram_join, passage_dedup, quality_rules, secret_scan, sharding
+from marketlens.llm import decontamination, line_dedup, ngram_join, passage_dedup, personal_data, quality_rules, secret_scan, sharding
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +71,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
     found = passage_dedup.remove_repeated_passages(_read(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every document without lines that are repeated, exactly or nearly."""
+    return line_dedup.remove_repeated_lines(_read(spark, folder, "documents")).select("doc_id", "text", "n_dropped_lines")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.contaminated(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the pattern matches, and all spans."""
+    kinds = ("email", "ip", "card", "phone")
+    found = personal_data.find_personal_data(_read(spark, folder, "documents"))
+    order = F.array(*[F.lit(kind) for kind in kinds])
+    keyed = F.transform(F.concat("seeds", "learned"), lambda s: F.struct(F.array_position(order, s["kind"]).alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    counts = [F.size(_of_kinds("seeds", kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(_joined(F.col("seeds")), 256).alias("base_sha256"), _joined(F.array_sort(keyed)).alias("spans"), F.size("learned").alias("n_learned"))
