@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
-from marketlens.llm import decontamination, line_dedup, ngram_join, passage_dedup, personal_data, quality_rules, secret_scan, sharding
+from marketlens.llm import decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, secret_scan, sharding
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -91,3 +91,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     keyed = F.transform(F.concat("seeds", "learned"), lambda s: F.struct(F.array_position(order, s["kind"]).alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     counts = [F.size(_of_kinds("seeds", kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("seeds")), 256).alias("base_sha256"), _joined(F.array_sort(keyed)).alias("spans"), F.size("learned").alias("n_learned"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = page_text.extract_text(_read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
