@@ -47,6 +47,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash slices of `data` eight bytes at a time; each step handles only slices that long."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    left, at, rows = ends - starts, starts, slice(None)
+    out = left.astype(np.uint64)
+    while len(left):
+        piece = eight[at] & _MASKS[np.minimum(left, 8)]
+        out[rows] = (out[rows] ^ piece) * _BYTE_BASE
+        out[rows] ^= out[rows] >> np.uint64(29)
+        longer = np.flatnonzero(left > 8)
+        rows = longer if isinstance(rows, slice) else rows[longer]
+        left, at = left[longer] - 8, at[longer] + 8
+    return mix(out)
+
+
 class Words:
     """The words of a block of texts: their hashes and where each text's words lie.
 
@@ -71,23 +87,7 @@ class Words:
         self.ends = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, offsets)
         self.offsets = offsets
-        self.hashes = self._hash()
-
-    def _hash(self) -> np.ndarray:
-        """Hash words eight bytes at a time; each step handles only words that long."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight = np.ndarray((len(self.data) + 1,), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        out = lengths.astype(np.uint64)
-        left, at, rows = lengths, self.starts, slice(None)
-        while len(left):
-            piece = eight[at] & _MASKS[np.minimum(left, 8)]
-            out[rows] = (out[rows] ^ piece) * _BYTE_BASE
-            out[rows] ^= out[rows] >> np.uint64(29)
-            longer = np.flatnonzero(left > 8)
-            rows = longer if isinstance(rows, slice) else rows[longer]
-            left, at = left[longer] - 8, at[longer] + 8
-        return mix(out)
+        self.hashes = slice_hashes(data, self.starts, self.ends)
 
     def __len__(self) -> int:
         return len(self.first) - 1
