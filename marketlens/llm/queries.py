@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
-from marketlens.llm import decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, secret_scan, sharding
+from marketlens.llm import decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, secret_scan, sharding, subwords
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,3 +97,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = page_text.extract_text(_read(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct segmentations of every document into subword pieces."""
+    return subwords.encode(_read(spark, folder, "documents"), subwords.Vocabulary.read())

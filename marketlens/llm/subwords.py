@@ -73,12 +73,14 @@ class Lattice:
         ids = np.flatnonzero(vocabulary.weights)
         lengths = np.array([len(vocabulary.pieces[i]) for i in ids])
         self.by_length = {}
+        self.likely = np.zeros(1 << 22, bool)
         for length in np.unique(lengths[lengths <= LONGEST_WORD]):
             own = ids[lengths == length]
             data = np.frombuffer(b"".join(vocabulary.pieces[i] for i in own), np.uint8)
             hashes = slice_hashes(data, np.arange(len(own)) * length, np.arange(1, len(own) + 1) * length)
             order = np.argsort(hashes)
             self.by_length[int(length)] = hashes[order], own[order]
+            self.likely[_short(data, np.arange(len(own)) * length, int(length))] = True
 
     def lay_out(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Lay out the lattices of words, one node per byte and one at the end of each.
@@ -106,7 +108,7 @@ class Lattice:
         size = np.concatenate([size, np.ones(spelled.sum(), np.int64)])
         weight = np.concatenate([self.vocabulary.weights[piece], np.full(spelled.sum(), BYTE_WEIGHT)])
         piece = np.concatenate([piece, self.vocabulary.byte_ids[data[place[spelled]]]])
-        order = np.argsort(source, kind="stable")
+        order = np.lexsort((-size, source))
         self.source, self.size, self.piece, weight = source[order], size[order], piece[order], weight[order]
         self.target = self.source + self.size
         distance = np.zeros(nodes, np.int64)
@@ -117,6 +119,7 @@ class Lattice:
     def _matches(self, length: int, data: np.ndarray, place: np.ndarray, node: np.ndarray, left: np.ndarray) -> tuple:
         hashes, ids = self.by_length[length]
         fits = np.flatnonzero(left >= length)
+        fits = fits[self.likely[_short(data, place[fits], length)]]
         wanted = slice_hashes(data, place[fits], place[fits] + length)
         at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
         hit = hashes[at] == wanted
@@ -143,7 +146,20 @@ class Lattice:
 
     def choose(self, node: np.ndarray, uniform: np.ndarray) -> np.ndarray:
         """An edge out of each node, by chance."""
-        return np.searchsorted(self.upto, node + uniform, "right")
+        edge, wanted = self.edges[node], node + uniform
+        behind = np.flatnonzero(self.upto[edge] <= wanted)
+        while len(behind):
+            edge[behind] += 1
+            behind = behind[self.upto[edge[behind]] <= wanted[behind]]
+        return edge
+
+
+def _short(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 22-bit hash of the first eight bytes of slices of one length, to rule out most of them."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    piece = eight[starts] & np.uint64((1 << 8 * min(length, 8)) - 1)
+    return ((piece + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
 
 
 def _uniform(seed: np.ndarray, place: np.ndarray, use: int) -> np.ndarray:
