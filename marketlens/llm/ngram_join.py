@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.buckets import pairs, whole_buckets
 from marketlens.llm.components import connected_groups
 from marketlens.llm.hashing import Words, blocks, mix
 from marketlens.sources.store import shared_folder
@@ -143,36 +144,16 @@ def _leaves(nodes: DataFrame, similarity: float, runs: int) -> DataFrame:
     return leaves
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches sorted by `bucket` so that no bucket is cut."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        buckets = batch.column("bucket").to_numpy()
-        cut = int(np.searchsorted(buckets, buckets[-1])) if len(batch) else 0
-        if cut or (kept and len(batch) and kept[-1].column("bucket")[-1].as_py() != buckets[0]):
-            yield pa.Table.from_batches([*kept, batch.slice(0, cut)])
-            kept = []
-        kept.append(batch.slice(cut))
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link nodes of a bucket whose sketches agree to the least node they are joined with."""
-    for table in _whole_buckets(batches):
+    for table in whole_buckets(batches):
         if not len(table):
             continue
         bucket, node = table["bucket"].to_numpy(), table["node"].to_numpy()
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, TOKENS)
-        left, right, apart = [], [], 1
-        at = np.arange(len(bucket))
-        while len(at := at[at + apart < len(bucket)]) and len(at := at[bucket[at] == bucket[at + apart]]):
-            close = at[(sketch[at] == sketch[at + apart]).mean(1) >= LOOSE]
-            left.append(close)
-            right.append(close + apart)
-            apart += 1
-        if left:
-            links = _least(np.concatenate(left), np.concatenate(right), len(bucket))
+        close = [(i[same], j[same]) for i, j in pairs(bucket) if len(same := np.flatnonzero((sketch[i] == sketch[j]).mean(1) >= LOOSE))]
+        if close:
+            links = _least(*(np.concatenate(x) for x in zip(*close, strict=True)), len(bucket))
             moved = np.flatnonzero(links != np.arange(len(bucket)))
             yield _batch({"a": pa.array(node[moved]), "b": pa.array(node[links[moved]])})
 

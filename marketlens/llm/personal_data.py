@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
+from marketlens.llm.joins import small_side
 from marketlens.sources.store import shared_folder
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -49,8 +50,6 @@ KINDS: tuple[tuple[str, str, str, Callable[[Column], Column]], ...] = (
 NUMBER = rf"{_RUN_START}[0-9](?:[ -]?+[0-9]){{4,}}+"
 #: A context must introduce this many different seeds, and be followed by personal data this often.
 LEAST_SEEDS, TRUST, ROUNDS = 5, 0.5, 3
-#: Contexts that are broadcast at most; more are joined by a shuffle.
-MOST_BROADCAST = 500_000
 
 
 def spans(text: Column, quick: str, pattern: str, accept: Callable[[Column], Column], kind: str) -> Column:
@@ -100,8 +99,7 @@ def _uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """How often each of the contexts occurs in all texts, whatever follows it."""
     words = F.filter(F.split(F.lower(T.or_empty(F.col("text"))), T.SPACE + "+"), lambda word: word != "")
     pairs = T.let(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))), lambda a, b: F.xxhash64(F.concat(a, F.lit(" "), b))))
-    small = F.broadcast(contexts) if contexts.count() <= MOST_BROADCAST else contexts
-    return docs.select(F.explode(pairs).alias("context")).join(small, "context").groupBy("context").agg(F.count("*").alias("uses"))
+    return docs.select(F.explode(pairs).alias("context")).join(small_side(contexts), "context").groupBy("context").agg(F.count("*").alias("uses"))
 
 
 def trusted_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -114,7 +112,7 @@ def trusted_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
     every = found.select(F.explode(F.concat("seeds", "numbers")).alias("s")).where("s.context is not null")
     edges = every.groupBy("s.context", "s.kind", F.xxhash64("s.value").alias("value")).agg(F.count("*").alias("times"))
     seeded = edges.where("kind <> 'number'").groupBy("context").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    contexts = seeded.select("context").checkpoint()
+    contexts = seeded.select("context")
     edges = edges.join(contexts, "context").join(_uses(docs, contexts), "context").checkpoint()
     seeds, numbers = edges.where("kind <> 'number'"), edges.where("kind = 'number'").drop("kind")
     weights = seeds.groupBy("context", "kind", "uses").agg(F.sum("times").alias("sure"))
