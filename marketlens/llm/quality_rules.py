@@ -154,5 +154,5 @@ def ablation(rows: DataFrame, policies: Sequence[Policy], rules: Sequence[Rule]
 
 def keep_good(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
     """The documents that pass the policy, with their own columns and nothing else."""
-    failed = T.let(measure(F.col("text")), failed_rules)
+    failed = T.let(measure(F.col("text")), lambda measured: failed_rules(measured))
     return docs.where(failed.bitwiseAND(F.lit(policy.mask())) == 0)
