@@ -97,7 +97,7 @@ def mean_rounded(sum_col: Column, count_col: Column, places: int, digits: int) -
 
     `sum_col` is the sum of the unscaled values (see `scaled_whole`).
     """
-    return round_ratio(sum_col, count_col * F.lit(10**places), digits)
+    return round_ratio(sum_col, count_col.cast("decimal(20,0)") * F.lit(10**places), digits)
 
 
 def weighted_score(parts: Sequence[Tuple[Column, Number]], digits: int = 2, part_places: int = 2) -> Column:

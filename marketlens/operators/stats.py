@@ -25,7 +25,8 @@ def least_squares_2(df: DataFrame, y: Column, x1: Column, x2: Column, min_rows:
 
     Uses the centred normal equations: the 2x2 covariance matrix of the predictors
     and their covariances with y, all population aggregates. Returns one row with
-    n, intercept, b1, b2 and r2; all NULL when n < min_rows or the design is singular.
+    n, intercept, b1, b2 and r2; the coefficients are
+    NULL when n < min_rows or the design is singular, and r2 also when y is constant.
     """
     rows = df.select(
         y.cast("double").alias("_y"), x1.cast("double").alias("_x1"), x2.cast("double").alias("_x2")
@@ -43,7 +44,7 @@ def least_squares_2(df: DataFrame, y: Column, x1: Column, x2: Column, min_rows:
         F.covar_pop("_x2", "_y").alias("c2y"),
     )
     det = F.col("v1") * F.col("v2") - F.col("c12") * F.col("c12")
-    ok = (F.col("n") >= min_rows) & (det > F.lit(1e-12) * F.col("v1") * F.col("v2")) & (F.col("vy") > 0)
+    ok = (F.col("n") >= min_rows) & (det > F.lit(1e-12) * F.col("v1") * F.col("v2"))
     b1 = F.try_divide(F.col("v2") * F.col("c1y") - F.col("c12") * F.col("c2y"), det)
     b2 = F.try_divide(F.col("v1") * F.col("c2y") - F.col("c12") * F.col("c1y"), det)
     fitted = s.select(

@@ -126,20 +126,11 @@ def language_reach_corrected(t: WorldTables, k: int = 100) -> DataFrame:
     return _reach(t, k, divide_by_100=True)
 
 
-def approx_language_country_counts(t: WorldTables, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct countries per language, exact for small languages.
+def approx_language_country_counts(t: WorldTables) -> DataFrame:
+    """Number of distinct countries per language.
 
-    A HyperLogLog++ sketch per language gives the estimate. Sketches can undercount
-    small sets when two codes share a register, so languages whose estimate is
-    below `exact_below` are recounted exactly over their own rows only.
+    Pairs of language and country are first made distinct by both columns, so even the
+    most widespread language is counted in parts and an exact count costs one small shuffle.
     """
-    lang = t.countrylanguage.where(F.col("Language").isNotNull())
-    est = lang.groupBy("Language").agg(F.approx_count_distinct("CountryCode", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(F.col("Language").alias("_small"))
-    exact = (
-        lang.join(small, F.col("Language") == F.col("_small"), "left_semi")
-        .groupBy(F.col("Language").alias("_lang"))
-        .agg(F.count_distinct("CountryCode").alias("_exact"))
-    )
-    joined = est.join(exact, F.col("Language") == F.col("_lang"), "left")
-    return joined.select("Language", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("approx_country_count"))
+    pairs = t.countrylanguage.where(F.col("Language").isNotNull()).select("Language", "CountryCode").distinct()
+    return pairs.groupBy("Language").agg(F.count("CountryCode").alias("approx_country_count"))
