@@ -20,8 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each group of similar lines only where it occurs first."""
-    left = line_dedup.remove_repeated_lines(docs)
+    """Leave each group of similar lines only where it occurs first; drop documents without a word left."""
+    left = line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(r"[^ \t-\r]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
