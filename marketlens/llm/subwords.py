@@ -34,7 +34,9 @@ LONGEST_WORD = 32
 #: Bytes of text walked together; their search takes some 100 times as much memory.
 WALKED_BYTES = 400_000
 #: A task forgets the words it has laid out once they have this many nodes, some 100 bytes each.
-MOST_NODES = 1_500_000
+MOST_NODES = 3_000_000
+#: No Gumbel noise exceeds this, as `_uniform` stays 2**-53 away from 1.
+MOST_NOISE = 37.0
 #: Weight of a byte piece. Only characters without a piece of their own are spelled in bytes.
 BYTE_WEIGHT = 1e-5
 
@@ -84,32 +86,32 @@ class Lattice:
         ids = np.flatnonzero(vocabulary.weights)
         lengths = np.array([len(vocabulary.pieces[i]) for i in ids])
         self.by_length = {}
-        self.likely = np.zeros(1 << 22, bool)
+        self.likely = np.zeros(1 << 20, bool)
         for length in np.unique(lengths[lengths <= LONGEST_WORD]):
             own = ids[lengths == length]
             data = np.frombuffer(b"".join(vocabulary.pieces[i] for i in own), np.uint8)
             hashes = slice_hashes(data, np.arange(len(own)) * length, np.arange(1, len(own) + 1) * length)
             order = np.argsort(hashes)
             self.by_length[int(length)] = hashes[order], own[order]
-            self.likely[_short(data, np.arange(len(own)) * length, int(length))] = True
+            self.likely[_short(_heads(data, np.arange(len(own)) * length), int(length))] = True
         self._forget()
 
     def _forget(self) -> None:
         self.words, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.edges, self.size, self.piece = np.zeros(1, np.int64), np.zeros(0, np.int8), np.zeros(0, np.int32)
+        self.edges, self.size, self.piece = np.zeros(1, np.int32), np.zeros(0, np.int8), np.zeros(0, np.int32)
         self.log_chance, self.upto = np.zeros(0), np.zeros(0)
+        self.nodes = 0
 
     def first_nodes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The first node of each word; words not seen before are laid out."""
         words, sample, kind = np.unique(slice_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.edges) > MOST_NODES:
+        if self.nodes > MOST_NODES:
             self._forget()
-        new = np.flatnonzero(~np.isin(words, self.words, assume_unique=True))
+        at = np.searchsorted(self.words, words)
+        new = np.flatnonzero(np.append(self.words, np.uint64(0))[at] != words) if len(self.words) else np.arange(len(words))
         if len(new):
             first = self._lay_out(data, starts[sample[new]], ends[sample[new]])
-            every = np.concatenate([self.words, words[new]])
-            order = np.argsort(every, kind="stable")
-            self.words, self.first = every[order], np.concatenate([self.first, first])[order]
+            self.words, self.first = np.insert(self.words, at[new], words[new]), np.insert(self.first, at[new], first)
         return self.first[np.searchsorted(self.words, words)][kind]
 
     def _lay_out(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -119,40 +121,41 @@ class Lattice:
         word = np.repeat(np.arange(len(starts)), lengths)
         within = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         place, node, left = starts[word] + within, first[word] + within, lengths[word] - within
-        found = [self._matches(length, data, place, node, left) for length in self.by_length]
+        heads = _heads(data, place)
+        found = [self._matches(length, data, place, heads, node, left) for length in self.by_length]
         source, size, piece = (np.concatenate(x) for x in zip(*found, strict=True))
         lead = (data[place] & 0xC0) != 0x80
         width = np.select([data[place] < 0x80, data[place] < 0xE0, data[place] < 0xF0], [1, 2, 3], 4)
         nodes = int(lengths.sum() + len(lengths))
         char_width = np.zeros(nodes, np.int64)
         char_width[node[lead]] = width[lead]
-        known = np.zeros(nodes, bool)
-        known[source[size == char_width[source]]] = True
+        whole = np.zeros(nodes, bool)
+        whole[source[size == char_width[source]]] = True
         # A byte edge is needed where the character that the byte belongs to has no piece.
         char = np.maximum.accumulate(np.where(lead, np.arange(len(node)), 0)) if len(node) else node
-        spelled = ~known[node[char]]
+        spelled = ~whole[node[char]]
         source = np.concatenate([source, node[spelled]])
         size = np.concatenate([size, np.ones(spelled.sum(), np.int64)])
         weight = np.concatenate([self.vocabulary.weights[piece], np.full(spelled.sum(), BYTE_WEIGHT)])
         piece = np.concatenate([piece, self.vocabulary.byte_ids[data[place[spelled]]]])
-        order = np.lexsort((-size, source))
+        order = np.argsort(source * 64 - size)
         source, size = source[order], size[order]
         distance = np.zeros(nodes, np.int64)
         distance[node] = left
         log_chance, upto = _chances(source, source + size, weight[order], distance)
-        edges = np.searchsorted(source, np.arange(nodes + 1))
-        first += len(self.edges) - 1
-        self.edges = np.concatenate([self.edges[:-1], edges + self.edges[-1]])
-        self.size = np.concatenate([self.size, size.astype(np.int8)])
-        self.piece = np.concatenate([self.piece, piece[order].astype(np.int32)])
-        self.log_chance = np.concatenate([self.log_chance, log_chance])
-        self.upto = np.concatenate([self.upto, upto])
+        edges = np.append(0, np.cumsum(np.bincount(source, minlength=nodes)))
+        known = self.edges[self.nodes]
+        self.size, self.piece = _put(self.size, known, size), _put(self.piece, known, piece[order])
+        self.log_chance, self.upto = _put(self.log_chance, known, log_chance), _put(self.upto, known, upto)
+        self.edges = _put(self.edges, self.nodes, edges + known)
+        first += self.nodes
+        self.nodes += nodes
         return first
 
-    def _matches(self, length: int, data: np.ndarray, place: np.ndarray, node: np.ndarray, left: np.ndarray) -> tuple:
+    def _matches(self, length: int, data: np.ndarray, place: np.ndarray, heads: np.ndarray, node: np.ndarray, left: np.ndarray) -> tuple:
         hashes, ids = self.by_length[length]
         fits = np.flatnonzero(left >= length)
-        fits = fits[self.likely[_short(data, place[fits], length)]]
+        fits = fits[self.likely[_short(heads[fits], length)]]
         wanted = slice_hashes(data, place[fits], place[fits] + length)
         at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
         hit = hashes[at] == wanted
@@ -168,6 +171,14 @@ class Lattice:
         return edge
 
 
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """`array` with values from a place on; it grows by half at least, so that growing stays cheap."""
+    if at + len(values) > len(array):
+        array = np.concatenate([array[:at], np.empty(len(values) + at // 2, array.dtype)])
+    array[at : at + len(values)] = values
+    return array
+
+
 def _chances(source: np.ndarray, target: np.ndarray, weight: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`log_chance` and `upto` of edges sorted by source; `distance` is that of each node to the end of its word.
 
@@ -192,12 +203,16 @@ def _chances(source: np.ndarray, target: np.ndarray, weight: np.ndarray, distanc
     return np.log(chance), upto
 
 
-def _short(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 22-bit hash of the first eight bytes of slices of one length, to rule out most of them."""
+def _heads(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The eight bytes from each start on, as one number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
-    piece = eight[starts] & np.uint64((1 << 8 * min(length, 8)) - 1)
-    return ((piece + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
+    return np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))[starts]
+
+
+def _short(heads: np.ndarray, length: int) -> np.ndarray:
+    """A 20-bit hash of the first eight bytes of slices of one length, to rule out most of them."""
+    piece = heads & np.uint64((1 << 8 * min(length, 8)) - 1)
+    return ((piece + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
 
 
 def _uniform(seed: np.ndarray, place: np.ndarray, use: int) -> np.ndarray:
@@ -243,13 +258,13 @@ class _Walk:
     def __init__(self, lattice, data, offsets, starts, ends, nodes, row, seeds):
         self.lattice, self.offsets, self.starts, self.ends, self.row, self.seeds = lattice, offsets, starts, ends, row, seeds
         self.nodes = nodes
-        self.shift = np.repeat(nodes - starts, ends - starts)
+        self.shift, self.stop = np.repeat(nodes - starts, ends - starts), np.repeat(ends, ends - starts)
         self.size = len(data)
 
     def descend(self, path: np.ndarray, places: np.ndarray, use: int) -> None:
         """Choose edges by chance from each place to the end of its word."""
         lattice = self.lattice
-        stop = np.append(self.ends, self.size)[np.searchsorted(self.starts, places, "right") - 1]
+        stop = self.stop[places]
         while len(places):
             row = self.row[places]
             edge = lattice.choose(places + self.shift[places], _uniform(self.seeds[row], places - self.offsets[row], use))
@@ -258,20 +273,39 @@ class _Walk:
             going = places < stop
             places, stop = places[going], stop[going]
 
-    def branches(self, path: np.ndarray, bound: np.ndarray, after: np.ndarray, use: int) -> tuple:
-        """Untaken edges along the paths, from place `after` of each text on: their place, edge and perturbed bound."""
+    def branches(self, path: np.ndarray, bound: np.ndarray, after: np.ndarray, use: int, wanted: int) -> tuple:
+        """Untaken edges along the paths, from place `after` of each text on: their place, edge and perturbed bound.
+
+        The `wanted` best ones of each text are among them. Probability falls along a path,
+        so branches far behind the first few can't be among the best whatever their noise.
+        """
         lattice = self.lattice
         taken = np.flatnonzero(path >= 0)
         log_chance = lattice.log_chance[path[taken]]
         before = np.cumsum(log_chance) - log_chance
         first = np.searchsorted(taken, self.offsets[:-1])
-        before -= np.append(before, 0.0)[first][self.row[taken]]
-        open_ = taken >= after[self.row[taken]]
-        taken, before = taken[open_], before[open_]
+        row = self.row[taken]
+        before -= np.append(before, 0.0)[first][row]
         node = taken + self.shift[taken]
         count = lattice.edges[node + 1] - lattice.edges[node]
-        more = count > 1
-        taken, before, node, count = taken[more], before[more], node[more], count[more]
+        open_ = np.flatnonzero((taken >= after[row]) & (count > 1))
+        taken, before, node, count, row = taken[open_], before[open_], node[open_], count[open_], row[open_]
+        leading = np.arange(len(row)) - np.searchsorted(row, np.arange(len(bound)))[row] < wanted
+
+        def opened(some: np.ndarray) -> tuple:
+            return self._opened(path, bound, taken[some], before[some], node[some], count[some], use)
+
+        place, edge, value = opened(leading)
+        least = np.full(len(bound), np.inf)
+        if len(place):
+            new = np.flatnonzero(np.diff(place, prepend=-1))
+            np.minimum.at(least, self.row[place[new]], np.maximum.reduceat(value, new))
+        more = opened(~leading & (before + MOST_NOISE >= least[row]))
+        return tuple(np.concatenate(x) for x in zip((place, edge, value), more, strict=True))
+
+    def _opened(self, path: np.ndarray, bound: np.ndarray, taken: np.ndarray, before: np.ndarray, node: np.ndarray, count: np.ndarray, use: int) -> tuple:
+        """The untaken edges at some places of the paths. `before` is the path's log probability up to each."""
+        lattice = self.lattice
         rank = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         edge = np.repeat(lattice.edges[node], count) + rank
         place, before = np.repeat(taken, count), np.repeat(before, count)
@@ -294,7 +328,7 @@ class _Walk:
         after, live = self.offsets[:-1].copy(), np.ones(texts, bool)
         paths, pool = [(path, live)], []
         for number in range(1, samples + 1):
-            place, edge, value = self.branches(path, bound, after, 3 * number)
+            place, edge, value = self.branches(path, bound, after, 3 * number, samples - number + 1)
             keep = live[self.row[place]]
             pool.append((place[keep], edge[keep], value[keep], np.full(keep.sum(), number - 1)))
             place, edge, value, origin = (np.concatenate(x) for x in zip(*pool, strict=True))
@@ -325,7 +359,7 @@ class _Walk:
             path[same] = earlier[same]
         path[place] = edge
         go_on = place + self.lattice.size[edge]
-        inside = go_on < self.ends[np.searchsorted(self.starts, place, "right") - 1]
+        inside = go_on < self.stop[place]
         later = self.starts[live[self.row[self.starts]] & (self.starts > branch[self.row[self.starts]])]
         self.descend(path, np.concatenate([go_on[inside], later]), use)
         after = np.where(live, branch + 1, self.size)
