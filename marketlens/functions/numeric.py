@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 Number = Union[int, float, Decimal, str]
 
-# Scaled quotients below 2**53 are exact as doubles and take the integer path;
-# larger ones use decimal division.
-_EXACT_LIMIT = float(2**53)
-
 
 def decimal_literal(value: Number) -> Column:
     """A decimal literal holding the shortest decimal spelling of `value`."""
@@ -53,13 +49,8 @@ def round_ratio(num: Column, den: Column, digits: int = 0) -> Column:
     scale = 10**digits
     doubled = (F.abs(a) * F.lit(2 * scale) + F.abs(b)).cast("decimal(38,0)")
     quotient = _floor_quotient(doubled, (F.abs(b) * F.lit(2)).cast("decimal(38,0)"))
-    exact = (F.signum(a) * F.signum(b)) * (quotient.cast("double") / F.lit(float(scale)))
-    size = F.abs(a.cast("double") / b.cast("double"))
-    return (
-        F.when(b == 0, F.lit(None).cast("double"))
-        .when(size < F.lit(_EXACT_LIMIT / scale), exact)
-        .otherwise(F.round(a / b, digits).cast("double"))
-    )
+    rounded = (F.signum(a) * F.signum(b)) * (quotient / F.lit(scale).cast("decimal(20,0)")).cast("double")
+    return F.when(b == 0, F.lit(None).cast("double")).otherwise(rounded)
 
 
 def ratio(num: Column, den: Column, scale: Number = 1, digits: int | None = None) -> Column:

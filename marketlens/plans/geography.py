@@ -113,8 +113,9 @@ def city_ranks_all_countries(t: WorldTables) -> DataFrame:
     """Rank of every city within its country by population, and its share.
 
     A city's rank is one plus the number of cities of its country with a larger
-    population (`rank_within_groups`), which stays balanced when one country holds a
-    large share of all cities.
+    population (`rank_within_groups`). Cities are ranked before they meet their countries,
+    so they are dealt out by country and population, not by country alone, and a country
+    that holds a large share of all cities is spread over many tasks.
     """
     country = t.country.select(
         F.col("Code").alias("CountryCode"),
@@ -128,8 +129,8 @@ def city_ranks_all_countries(t: WorldTables) -> DataFrame:
         F.col("Population").alias("CityPopulation"),
         F.col("CountryCode").alias("_cc"),
     )
-    rows = cities.join(country, F.col("_cc") == F.col("CountryCode"), "inner").drop("_cc")
-    ranked = rank_within_groups(rows, ["CountryCode"], "CityPopulation")
+    ranked = rank_within_groups(cities.where(F.col("_cc").isNotNull()), ["_cc"], "CityPopulation")
+    ranked = ranked.join(country, F.col("_cc") == F.col("CountryCode"), "inner")
     return ranked.select(
         "CityID",
         "City",

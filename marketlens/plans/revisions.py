@@ -85,9 +85,23 @@ def latest_values(valid: DataFrame) -> DataFrame:
     )
 
 
-def latest_indicator_values(rev: DataFrame, country: DataFrame) -> DataFrame:
-    """Current value of each indicator of each country, whatever the arrival order."""
-    return latest_values(valid_revisions(rev, country))
+def _without_bad_figures(rev: DataFrame, strict: bool = False) -> DataFrame:
+    """Revisions that break no rule about themselves; their country may still be unknown."""
+    rules = {name: broken for name, broken in revision_rules(strict).items() if name != "unknown_country"}
+    return rev.where(first_failed_rule(rules).isNull())
+
+
+def _of_known_countries(rows: DataFrame, country: DataFrame) -> DataFrame:
+    return rows.join(country.select(F.col("Code").alias("CountryCode")), "CountryCode", "left_semi")
+
+
+def latest_indicator_values(rev: DataFrame, country: DataFrame, strict: bool = False) -> DataFrame:
+    """Current value of each indicator of each country, whatever the arrival order.
+
+    Revisions are reduced to one per figure, already on the map side, before their
+    countries are looked up, so a country with many revisions burdens no single task.
+    """
+    return _of_known_countries(latest_values(_without_bad_figures(rev, strict)), country)
 
 
 def apply_revisions(country: DataFrame, latest: DataFrame) -> DataFrame:
@@ -114,7 +128,7 @@ def apply_revisions(country: DataFrame, latest: DataFrame) -> DataFrame:
 
 def refreshed_country(rev: DataFrame, country: DataFrame) -> DataFrame:
     """The country table with the latest strictly valid revisions applied."""
-    return apply_revisions(country, latest_values(valid_revisions(rev, country, strict=True)))
+    return apply_revisions(country, latest_indicator_values(rev, country, strict=True))
 
 
 def out_of_order_revisions(rev: DataFrame) -> DataFrame:
@@ -162,14 +176,12 @@ def indicator_snapshots(rev: DataFrame, country: DataFrame) -> DataFrame:
     """
     spark = rev.sparkSession
     shared_folder(spark)
-    valid = valid_revisions(rev, country).where(F.col("ReportedAt").isNotNull() & F.col("LoadedAt").isNotNull())
+    valid = _without_bad_figures(rev).where(F.col("ReportedAt").isNotNull() & F.col("LoadedAt").isNotNull())
     known = F.to_utc_timestamp(F.greatest("ReportedAt", "LoadedAt"), F.current_timezone())
     start_year = F.year(known) + F.when(known == F.date_trunc("year", known), 0).otherwise(1)
-    per_year = (
-        valid.groupBy("CountryCode", "Indicator", start_year.alias("_year"))
-        .agg(F.max(F.struct("ReportedAt", "RevisionID", "Value")).alias("_best"))
-        .checkpoint(eager=True)
-    )
+    best = F.max(F.struct("ReportedAt", "RevisionID", "Value")).alias("_best")
+    per_year = valid.groupBy("CountryCode", "Indicator", start_year.alias("_year")).agg(best)
+    per_year = _of_known_countries(per_year, country).checkpoint(eager=True)
     last = per_year.agg(F.max("_year").alias("_last"))
     figure = Window.partitionBy("CountryCode", "Indicator").orderBy("_year")
     carried = per_year.select(

@@ -7,12 +7,10 @@ the same way on every engine.
 
 from __future__ import annotations
 
-from decimal import Decimal
 from typing import Sequence, Tuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.functions.numeric import (
     per_capita_rounded,
@@ -244,23 +242,12 @@ def scenario_market_scores(
     t: WorldTables, scenarios: Sequence[Tuple[str, float, float, float]] = DEFAULT_SCENARIOS
 ) -> DataFrame:
     """Score every market under each weighting and rank markets within each one."""
-    spark = t.country.sparkSession
-    schema = T.StructType(
-        [
-            T.StructField("scenario", T.StringType(), False),
-            T.StructField("w_pop", T.DecimalType(24, 12), False),
-            T.StructField("w_gnp", T.DecimalType(24, 12), False),
-            T.StructField("w_life", T.DecimalType(24, 12), False),
-        ]
-    )
-    rows = [(name, Decimal(str(a)), Decimal(str(b)), Decimal(str(c))) for name, a, b, c in scenarios]
-    weights = spark.createDataFrame(rows, schema)
-    norms = assessment_norms(t.country).select("Code", "population_norm", "gnp_norm", "life_expect_norm")
-    part = lambda c: F.col(c).cast("decimal(20,2)")
-    total = part("population_norm") * F.col("w_pop") + part("gnp_norm") * F.col("w_gnp") + part("life_expect_norm") * F.col("w_life")
-    scored = norms.crossJoin(F.broadcast(weights)).select(
-        "scenario", "Code", F.round(total, 2).cast("double").alias("score")
-    )
+    norms = ("population_norm", "gnp_norm", "life_expect_norm")
+    scores = [
+        F.struct(F.lit(name).alias("scenario"), weighted_score([(F.col(n), w) for n, w in zip(norms, weights)]).alias("score"))
+        for name, *weights in scenarios
+    ]
+    scored = assessment_norms(t.country).select("Code", F.inline(F.array(*scores)))
     return rank_within_groups(scored, ["scenario"], "score").select("scenario", "Code", "score", "ranking")
 
 

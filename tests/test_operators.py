@@ -156,3 +156,9 @@ def test_rank_tiers_brute_force(spark, values):
     for pos, (_, i) in enumerate(order, start=1):
         want[i] = (pos, "Top" if pos > Decimal("0.9") * n else "Bottom" if pos <= Decimal("0.1") * n else "Middle")
     assert got == want
+
+
+def test_ratio_of_any_size_is_rounded_once(spark):
+    rows = [("123456789012345678901", "8"), ("-5", "8"), ("1", "0"), ("1005", "1000")]
+    df = spark.createDataFrame(rows, "a string, b string").select(round_ratio(F.col("a").cast("decimal(38,0)"), F.col("b").cast("decimal(38,0)"), 2).alias("r"))
+    assert [r.r for r in df.collect()] == [15432098626543209862.63, -0.63, None, 1.01]

@@ -171,3 +171,8 @@ def test_government_summary(t):
     assert (r.GovernmentForm, r.country_count, r.avg_population, r.avg_gnp_per_capita, r.avg_life_exp, r.avg_lang_diversity, r.avg_capital_share_perc) == (
         "Republic", 3, 66700000.0, 14333.33, 60.0, 2.33, 25.0
     )
+
+
+def test_scenario_weights_are_not_cut_before_rounding(t):
+    found = scoring.scenario_market_scores(t, [("tiny", 0.00499999999, 0.0, 0.0)]).collect()
+    assert found and {r.score for r in found} == {0.0}
