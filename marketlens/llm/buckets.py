@@ -32,3 +32,15 @@ def pairs(bucket: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     while len(at := at[at + apart < len(bucket)]) and len(at := at[bucket[at] == bucket[at + apart]]):
         yield at, at + apart
         apart += 1
+
+
+def least_joined(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """The least row that each row is joined with, directly or through others."""
+    least = np.arange(count)
+    while True:
+        before = least.copy()
+        np.minimum.at(least, right, least[left])
+        np.minimum.at(least, left, least[right])
+        least = least[least]
+        if (least == before).all():
+            return least

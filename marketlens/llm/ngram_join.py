@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buckets import pairs, whole_buckets
+from marketlens.llm.buckets import least_joined, pairs, whole_buckets
 from marketlens.llm.components import connected_groups
 from marketlens.llm.hashing import Words, blocks, mix
 from marketlens.sources.store import shared_folder
@@ -153,23 +153,11 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, TOKENS)
         close = [(i[same], j[same]) for i, j in pairs(bucket) if len(same := np.flatnonzero((sketch[i] == sketch[j]).mean(1) >= LOOSE))]
         if close:
-            links = _least(*(np.concatenate(x) for x in zip(*close, strict=True)), len(bucket))
+            links = least_joined(*(np.concatenate(x) for x in zip(*close, strict=True)), len(bucket))
             moved = np.flatnonzero(links != np.arange(len(bucket)))
             yield _batch({"a": pa.array(node[moved]), "b": pa.array(node[links[moved]])})
 
 
-def _least(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """The least row that each row is joined with, directly or through others."""
-    least = np.arange(count)
-    while True:
-        before = least.copy()
-        np.minimum.at(least, right, least[left])
-        np.minimum.at(least, left, least[right])
-        least = least[least]
-        if (least == before).all():
-            return least
-
-
 def _exact_links(similarity: float):
     """Compare the shingle sets of a block exactly; pairs are counted, not listed."""
 
@@ -191,7 +179,7 @@ def _exact_links(similarity: float):
         np.fill_diagonal(linked, False)
         if table["low"][0] != table["high"][0]:
             linked &= side[:, None] != side
-        least = node[_least(*np.nonzero(linked), len(sets))]
+        least = node[least_joined(*np.nonzero(linked), len(sets))]
         return pa.table({"node": node, "links": (linked * copies).sum(1).astype(np.int64), "joined": least})
 
     return run
