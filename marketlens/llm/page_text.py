@@ -2,8 +2,9 @@
 
 A page is read as a tree of elements. Elements that are boilerplate by their nature (menus,
 forms, scripts) or by their name (adverts, notices, comments) are left out. The rest of a
-site's template is found by counting: every element's subtree is hashed, Spark counts on how
-many pages of a host each hash occurs, and subtrees that recur on many of them are deleted.
+site's template is found by counting: every element's subtree is hashed, Spark counts in how
+many different articles of a host each hash occurs, and subtrees that recur in many of them
+are deleted. Copies of one article count once, so they can't make its paragraphs a template.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import types as t
 
 from marketlens.llm import text as T
 
-#: A subtree is part of a host's template if it is on this many pages and this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.3
+#: A subtree is part of a host's template if it is in this many different articles and this share of them.
+TEMPLATE_ARTICLES, TEMPLATE_SHARE = 5, 0.3
 
 #: Elements whose content is never article text; the first ones hold text that isn't markup.
 RAW = frozenset("script style noscript template textarea title iframe".split())
@@ -160,30 +161,39 @@ def _subtrees(part: Element) -> set[int]:
     return found
 
 
+def _article(parts: list[Element], subtrees: list[int]) -> int:
+    """A 64-bit hash of an article's text and blocks, equal for its copies."""
+    told = repr(([fingerprint(part) for part in parts], subtrees)).encode()
+    return int.from_bytes(blake2b(told, digest_size=8).digest(), "big", signed=True)
+
+
 def _batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def _fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sorted(set().union(*map(_subtrees, main_parts(parse(page or ""))))) for page in batch.column("html").to_pylist()]
-        yield _batch({"host": batch.column("host"), "page": batch.column("page"), "subtrees": pa.array(found, pa.list_(pa.int64()))})
+        parts = [main_parts(parse(page or "")) for page in batch.column("html").to_pylist()]
+        found = [sorted(set().union(*map(_subtrees, some))) for some in parts]
+        articles = pa.array([_article(*both) for both in zip(parts, found, strict=True)], pa.int64())
+        yield _batch({"host": batch.column("host"), "page": batch.column("page"), "article": articles, "subtrees": pa.array(found, pa.list_(pa.int64()))})
 
 
 def extract_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """`pages` without `html` but with `text`, the main text of each page, blocks on lines of their own.
 
     A page without html, or with nothing but boilerplate, has an empty text. Pages whose
-    url names no host share one. Repeated rows are extracted each; they count as one page.
+    url names no host share one. Repeated rows and copies of an article are extracted each; they count as one.
     """
     host = F.lower(F.regexp_extract(T.or_empty(F.col("url")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.drop("text").withColumns({"__host": host, "__page": F.xxhash64(F.col(key), "url", "html")})
     read = pages.select(F.col("__host").alias("host"), F.col("__page").alias("page"), "html")
-    found = read.mapInArrow(_fingerprinted, "host string, page long, subtrees array<long>").distinct().checkpoint()
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    found = read.mapInArrow(_fingerprinted, "host string, page long, article long, subtrees array<long>").distinct().checkpoint()
+    articles = found.dropDuplicates(["host", "article"])
+    sizes = articles.groupBy("host").agg(F.count("*").alias("articles")).where(F.col("articles") >= TEMPLATE_ARTICLES)
     each = found.select("host", "page", F.explode("subtrees").alias("subtree"))
-    counts = each.groupBy("host", "subtree").agg(F.count("*").alias("on")).where(F.col("on") >= TEMPLATE_PAGES)
-    template = counts.join(sizes, "host").where(F.col("on") >= TEMPLATE_SHARE * F.col("pages")).select("host", "subtree")
+    counts = articles.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("in")).where(F.col("in") >= TEMPLATE_ARTICLES)
+    template = counts.join(sizes, "host").where(F.col("in") >= TEMPLATE_SHARE * F.col("articles")).select("host", "subtree")
     template = each.join(template, ["host", "subtree"]).groupBy(F.col("page").alias("__page")).agg(F.collect_set("subtree").alias("__template"))
     marked = pages.join(template, "__page", "left").drop("__page", "__host")
     kept = [c for c in pages.columns if c not in ("html", "__page", "__host")]
