@@ -3,7 +3,8 @@
 Documents with equal shingle sets form one node. Every node follows random paths down a
 tree: at each level it samples some of its min-hash tokens and goes into the bucket of
 each, so similar nodes meet again and again while others part. Buckets that are still
-large are split once more. Within a bucket, every pair is compared by sketch; nodes that
+large are split once more; those still large at the end are compared in blocks of bounded
+size, each pair of blocks in a bucket of its own. Within a bucket, every pair is compared by sketch; nodes that
 look alike form loose groups, and the exact similarity of all pairs within those decides.
 
 The number of runs follows from the recall asked for. Only rows of fixed size are
@@ -31,6 +32,8 @@ SHINGLE = 5
 TOKENS = 64
 #: Buckets up to this size are not split further, and no path is longer than this.
 SMALL_BUCKET, DEPTH = 64, 3
+#: Nodes of a large last bucket that go into one block.
+BUCKET_BLOCK = 1024
 #: Sketches that agree in this share of tokens are worth an exact comparison.
 LOOSE = 0.6
 #: Nodes of a loose group that are compared with each other in one task.
@@ -136,12 +139,21 @@ def _leaves(nodes: DataFrame, similarity: float, runs: int) -> DataFrame:
         rows = rows.checkpoint()
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         shared = rows.join(sizes, "bucket")
-        done = shared.where(F.lit(level == DEPTH) | (F.col("size") <= SMALL_BUCKET)).select("bucket", "node")
+        done = shared.where(F.lit(level == DEPTH) | (F.col("size") <= SMALL_BUCKET)).select("bucket", "node", "size")
         leaves = done if leaves is None else leaves.union(done)
         if level < DEPTH:
             large = shared.where(F.col("size") > SMALL_BUCKET).select("bucket", "node").join(nodes, "node")
             rows = large.mapInArrow(_children(similarity, 0), schema)
-    return leaves
+    return in_blocks(leaves)
+
+
+def in_blocks(leaves: DataFrame) -> DataFrame:
+    """(bucket, node) pairs in which every two nodes of a bucket of `size` nodes still meet, but no bucket is large."""
+    blocks = F.ceil(F.col("size") / BUCKET_BLOCK).cast("int")
+    placed = leaves.withColumn("blocks", blocks).withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
+    met = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("blocks = 1 or block <> other")
+    pair = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    return met.select(F.when(F.col("blocks") == 1, F.col("bucket")).otherwise(pair).alias("bucket"), "node")
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
