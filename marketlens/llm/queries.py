@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes a session and the folder that holds `documents.parquet`,
-`pages.parquet` and `benchmark.parquet`, and returns the operator's whole result.
+`pages.parquet`, `benchmark.parquet` and `embeddings.parquet`, and returns the operator's whole result.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as T
-from marketlens.llm import decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, secret_scan, sharding, subwords
+from marketlens.llm import collocations, decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, secret_scan, sharding, subwords, vector_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -103,3 +103,13 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct segmentations of every document into subword pieces, each with the text it decodes to."""
     vocabulary = subwords.Vocabulary.read()
     return subwords.decode(subwords.encode(_read(spark, folder, "documents"), vocabulary), vocabulary)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most clearly."""
+    return collocations.collocations(_read(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector among nearly parallel vectors of its label."""
+    return vector_dedup.similar_vectors(_read(spark, folder, "embeddings"))
