@@ -6,19 +6,22 @@ step backwards through the Burrows-Wheeler transform extends all intervals of su
 once by the word before them. The length of an interval is the count of its phrase in the
 shard; counts are summed over shards.
 
-Two readings of the texts keep the sums small. The first sums hashes of words and pairs of
-words and marks the frequent ones in a bitmap of fixed size. The second spells out the
-phrases whose words and pairs are all marked, and counts those exactly. A hash that is
-marked by accident only adds phrases whose exact count rules them out.
+Three readings of the texts keep the sums small. The first sums hashes of words and pairs of
+words and marks the frequent ones in a bitmap of fixed size. The second does so for longer
+phrases whose pairs are all marked. The third spells out the marked phrases and counts those
+exactly. A hash that is marked by accident only adds a phrase whose exact count rules it out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +29,9 @@ from marketlens.llm.hashing import blocks, mix, slice_hashes, text_bytes
 from marketlens.sources.store import shared_folder
 
 #: Bytes of text in one shard; a longer text makes a shard of its own.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 4_000_000
+#: Hashes that a task packs at once, and bytes of text whose hashes share a range.
+PACKED_KEYS, PART_BYTES = 3_000_000, 50_000_000
 #: The bitmap of frequent words and pairs has 2 to this power bits, however large the corpus.
 BITMAP_POWER = 27
 #: Longest phrase, in words.
@@ -61,23 +66,21 @@ class Shard:
         begins[offsets[filled]] = inside[1:-1][offsets[filled]]
         stops[offsets[filled + 1] - 1] = inside[1:-1][offsets[filled + 1] - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        cuts = (kind == _END).astype(np.int32)
-        cuts[offsets[filled]] += 1
-        piece = np.cumsum(cuts)[starts]
+        piece = np.searchsorted(np.flatnonzero(kind == _END), starts)
+        text = np.searchsorted(offsets, starts, "right") - 1
 
         names = langs.fill_null(NO_LANGUAGE).dictionary_encode()
         self.langs, code = names.dictionary, names.indices.to_numpy()
         lang_bytes, lang_ends = text_bytes(self.langs)
         # Mixed once more, so that a word that is spelled like a language is not taken for it.
         salt = mix(slice_hashes(lang_bytes, lang_ends[:-1], lang_ends[1:]))
-        text = np.searchsorted(offsets, starts, "right") - 1
         hashes = mix(slice_hashes(data, starts, ends) ^ salt[code[text]])
         self.hashes, first, number = np.unique(hashes, return_index=True, return_inverse=True)
         self.hashes = np.concatenate([[np.uint64(0)], self.hashes])
         self._data, self._starts, self._ends, self._lang = data, starts[first], ends[first], code[text[first]]
 
         last = np.ones(len(starts), bool)
-        last[:-1] = piece[1:] != piece[:-1]
+        last[:-1] = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
         places = np.arange(len(starts)) + np.cumsum(last) - last
         self.words = np.zeros(len(starts) + int(last.sum()), np.int32)
         self.words[places] = number + 1
@@ -129,9 +132,17 @@ def phrases(shard: Shard, longest: int, wanted: Callable[[np.ndarray], np.ndarra
 
 
 def _key(shard: Shard, found: np.ndarray) -> np.ndarray:
-    """A hash of each phrase of one or two words, the same in every shard."""
-    hashes = shard.hashes[found[:, 0]]
-    return hashes if found.shape[1] == 1 else mix(hashes * np.uint64(3) + shard.hashes[found[:, 1]])
+    """A hash of each phrase, the same in every shard."""
+    key = shard.hashes[found[:, 0]]
+    for column in found.T[1:]:
+        key = mix(key * np.uint64(3) + shard.hashes[column])
+    return key
+
+
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    slot = keys >> np.uint64(64 - BITMAP_POWER)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -155,19 +166,72 @@ def _shard(kept: list[pa.RecordBatch]) -> Shard:
     return Shard(text, lang)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and count of every word and pair of words of each shard."""
-    for shard in _shards(batches):
-        for found, count in phrases(shard, 2):
-            yield pa.RecordBatch.from_arrays([pa.array(_key(shard, found).view(np.int64)), pa.array(count.astype(np.int32))], names=["key", "count"])
+def _packed(parts: int, least: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The hashes of phrases and their counts, sorted and packed into ranges of hashes.
+
+    These are all words and pairs of words, or, given the bitmap of the frequent ones, longer phrases made of those.
 
+    Of each hash, 32 bits follow those that name its range of `2 ** parts`. Counts beyond `least` don't matter.
+    """
+    small = np.min_scalar_type(least)
+
+    def flushed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        key, count = _summed(np.concatenate(keys), np.concatenate(counts))
+        part = (key >> np.uint64(64 - parts)).astype(np.int64)
+        cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(key))
+        count = np.minimum(count, least).astype(small)
+        key = (key << np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
+        columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (key, count)]
+        return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), *columns], names=["part", "keys", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [], []
+        for shard in _shards(batches):
+            paired = frequent and (lambda found, shard=shard: _marked(frequent.value, _key(shard, found[:, :2])))
+            for found, count in phrases(shard, LONGEST if frequent else 2, paired):
+                if len(found) and (found.shape[1] > 2) == bool(frequent):
+                    keys.append(_key(shard, found))
+                    counts.append(count)
+            if sum(map(len, keys)) >= PACKED_KEYS:
+                yield flushed(keys, counts)
+                keys, counts = [], []
+        if keys:
+            yield flushed(keys, counts)
 
-def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each hash; set where a word or pair of words occurs `least` times or more."""
-    counts = texts.mapInArrow(_hashed, "key long, count int").groupBy("key").agg(F.sum("count").alias("count"))
-    bit = F.col("key").bitwiseAND((1 << BITMAP_POWER) - 1)
-    frequent = counts.where(F.col("count") >= least).select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bits"))
-    marked = frequent.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    return run
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the sum of the counts of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+
+
+def _frequent(parts: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The bits to set in the bitmap; the rows of one range of hashes lie next to each other."""
+    small = np.min_scalar_type(least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for part, packed in groupby(rows, itemgetter(0)):
+            keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+            for _, key, count in packed:
+                keys, counts = np.append(keys, np.frombuffer(key, np.uint32)), np.append(counts, np.frombuffer(count, small))
+            key, count = _summed(keys, counts)
+            slot = (np.uint64(part << 32) | key[count >= least]) >> np.uint64(32 + parts - BITMAP_POWER)
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64))], names=["slot"])
+
+    return run
+
+
+def _bitmap(texts: DataFrame, parts: int, least: int, frequent: Broadcast | None = None) -> np.ndarray:
+    """A bit for the beginning of each hash that `_packed` gives; set where its phrase occurs `least` times or more."""
+    packed = texts.mapInArrow(_packed(parts, least, frequent), "part long, keys binary, counts binary")
+    slots = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_frequent(parts, least), "slot long")
+    word = F.shiftright("slot", 6).alias("at")
+    marked = slots.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << BITMAP_POWER - 6, np.uint64)
     bitmap[marked["at"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
     return bitmap
@@ -183,29 +247,34 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     spark = docs.sparkSession
     shared_folder(spark)
-    marked = spark.sparkContext.broadcast(_bitmap(texts, least))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(8, (size // PART_BYTES).bit_length())
+    short = _bitmap(texts, parts, least)
+    longer = _bitmap(texts, parts, least, spark.sparkContext.broadcast(short))
+    marked = spark.sparkContext.broadcast(short | longer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = marked.value
         for shard in _shards(batches):
+            yield _rows(pa.array([""] * len(shard.langs)), shard.langs, shard.lang_words)
+            for found, count in phrases(shard, LONGEST, lambda found, shard=shard: _marked(marked.value, _key(shard, found))):
+                spelled = _joined(" ", *(shard.spelling(column) for column in found.T))
+                yield _rows(spelled, shard.lang(found[:, 0]), count)
+
+    counted = texts.mapInArrow(run, "words string, count long").groupBy("words").agg(F.sum("count").alias("count"))
+    phrase = F.substring_index("words", "\n", 1)
+    lang = F.expr("substring(words, length(phrase) + 2)")
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    total = counted.withColumn("phrase", phrase).select(lang.alias("lang"), "phrase", n_words.alias("n_words"), "count")
+    return total.where((F.col("count") >= least) | (F.col("n_words") == 0))
 
-            def wanted(found: np.ndarray) -> np.ndarray:
-                keys = _key(shard, found[:, :2]) & np.uint64((1 << BITMAP_POWER) - 1)
-                return (bitmap[keys >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-            yield _rows(shard.langs, pa.array([""] * len(shard.langs)), 0, shard.lang_words)
-            for found, count in phrases(shard, LONGEST, wanted):
-                spelled = [shard.spelling(column) for column in found.T]
-                yield _rows(shard.lang(found[:, 0]), pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), found.shape[1], count)
 
-    counted = texts.mapInArrow(run, "lang string, phrase string, n_words int, count long")
-    total = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return total.where((F.col("count") >= least) | (F.col("n_words") == 0))
+def _joined(between: str, *words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*(w.cast(pa.large_string()) for w in words), pa.scalar(between, pa.large_string()))
 
 
-def _rows(lang: pa.Array, phrase: pa.Array, n_words: int, count: np.ndarray) -> pa.RecordBatch:
-    columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(np.full(len(count), n_words, np.int32)), pa.array(count.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n_words", "count"])
+def _rows(phrase: pa.Array, lang: pa.Array, count: np.ndarray) -> pa.RecordBatch:
+    """Phrases and their language in one column, which makes them short to send; no phrase holds a line break."""
+    return pa.RecordBatch.from_arrays([_joined("\n", phrase, lang).cast(pa.string()), pa.array(count.astype(np.int64))], names=["words", "count"])
 
 
 def _cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def test_phrases_match_a_count_of_all(spark, monkeypatch):
     monkeypatch.setattr(collocations, "SHARD_BYTES", 2000)
     rng = random.Random(4)
     words = ["en", "De", "New", "york", "é", "ÉCOLE", "a.b", "und", "San", "jose,", "x\ty", "end.\r\n"]
-    rows = [(rng.choice(["en", "de", None, "und"]), " ".join(rng.choices(words, k=rng.randrange(60)))) for _ in range(200)]
+    rows = [(rng.choice(["en", "de", None, "und", "pt br"]), " ".join(rng.choices(words, k=rng.randrange(60)))) for _ in range(200)]
     rows += [("en", None), ("en", ""), ("fr", "once"), (None, " , \n")] + [("de", "very long text " * 3000)] + rows[:20]
     docs = spark.createDataFrame([(*row, 1, "x") for row in rows], "lang string, text string, count long, phrase string")
     for least, most in ((10, 2000), (3, 7)):
