@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import geography, government, income, languages, markets, quality, scoring
+from marketlens.plans import expansion, geography, government, income, languages, markets, quality, scoring
 from marketlens.sources import world
 
 
@@ -433,3 +433,54 @@ def city_population_deciles(spark, location):
     from marketlens.plans.income import city_population_deciles as run
 
     return run(_t(spark, location))
+
+
+def market_frontier(spark, location):
+    """Markets that no other market beats in size, income per head and life expectancy at once."""
+    return expansion.market_frontier(_t(spark, location))
+
+
+def similar_markets(spark, location, k=5):
+    """The markets most like each market, where a proven entry plan could be repeated."""
+    return expansion.similar_markets(_t(spark, location), k)
+
+
+def localization_rollout(spark, location, share=0.5):
+    """The languages to localise into, in the order that reaches people fastest."""
+    return expansion.localization_rollout(_t(spark, location), share)
+
+
+def city_rollout_plan(spark, location, share=0.5):
+    """The fewest cities of each market that together hold half of its city population."""
+    return expansion.city_rollout_plan(_t(spark, location), share)
+
+
+def region_growth_balance(spark, location):
+    """Growth of national product beside income per head of each region, with ranks."""
+    return geography.region_growth_balance(_t(spark, location))
+
+
+def language_overlap(spark, location, output=None):
+    """Write which markets share each official language; markets, pairs and people per language."""
+    from marketlens.plans.publishing import publish
+
+    target = f"{_out(spark, 'language_overlap', location, output)}/bundles"
+    return expansion.language_overlap(publish(expansion.language_bundles(_t(spark, location)), target, "language_bundles"))
+
+
+def clean_language_table(spark, location, output=None):
+    """Write the clean language table and quarantine unusable rows; returns the clean table as written."""
+    from marketlens.plans import cleaning
+    from marketlens.plans.publishing import publish
+
+    out, t = _out(spark, "clean_language_table", location, output), _t(spark, location)
+    resolved = cleaning.resolved_languages(t)
+    publish(cleaning.unusable_languages(resolved, t.countrylanguage.columns), f"{out}/quarantine", "language_quarantine")
+    return publish(cleaning.clean_languages(resolved), f"{out}/languages", "clean_languages")
+
+
+def refresh_market_reports(spark, location, output=None):
+    """Bring the published reports up to date with the revision feed; what changed in each."""
+    from marketlens.plans.publishing import refresh_market_reports as run
+
+    return run(_t(spark, location), _rev(spark, location), _out(spark, "refresh_market_reports", location, output))

@@ -11,7 +11,7 @@ per partition, are broadcast.
 from __future__ import annotations
 
 from decimal import ROUND_FLOOR, Decimal
-from typing import Sequence, Union
+from typing import Mapping, Sequence, Tuple, Union
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def positional_values(
 ) -> DataFrame:
     """One row: `n` and, per named p, the value at 1-based position floor(p * n).
 
-    For an integral column, ascending, NULLs left out; a position of 0 gives NULL.
+    For an integral column or one of finite doubles, ascending, NULLs left out; a position of 0 gives NULL.
     The result equals `positional_quantiles` over `global_row_number`, but nothing
     is sorted. The first pass takes n, the bounds and a quantile sketch whose rank
     error is at most n / `accuracy`, and reads from it a value range that must
@@ -98,7 +98,8 @@ def positional_values(
     holds nothing else.
     """
     spark = df.sparkSession
-    v = df.select(F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    kind = "double" if df.schema[value].dataType.typeName() == "double" else "bigint"
+    v = df.select(F.col(value).cast(kind).alias("_v")).where(F.col("_v").isNotNull())
     wanted = {}
     for name, p in probs.items():
         wanted[name] = Decimal(str(p))
@@ -127,9 +128,8 @@ def positional_values(
             break
         picks, ranges = [], []
         for i, s in enumerate(open_):
-            width = -(-(s["hi"] - s["lo"] + 1) // buckets)
             inside = (F.col("_v") >= F.lit(s["lo"])) & (F.col("_v") <= F.lit(s["hi"]))
-            bucket = F.expr(f"cast((cast(_v as decimal(20,0)) - ({s['lo']})) div {width} as int)")
+            bucket = _bucket(s["lo"], s["hi"], buckets)
             pick = F.when(inside, F.struct(F.lit(i).alias("t"), bucket.alias("b")))
             if s["below"] is None:
                 pick = pick.when(F.col("_v") < F.lit(s["lo"]), F.struct(F.lit(i).alias("t"), F.lit(-1).alias("b")))
@@ -163,11 +163,19 @@ def positional_values(
                     break
                 s["below"] += row.c
     names = list(probs)
-    schema = ", ".join(["n bigint"] + [f"`{name}` bigint" for name in names])
+    schema = ", ".join(["n bigint"] + [f"`{name}` {kind}" for name in names])
     row = [n] + [search[name]["lo"] if search[name] is not None else None for name in names]
     return spark.createDataFrame([row], schema)
 
 
+def _bucket(lo: Union[int, float], hi: Union[int, float], buckets: int) -> Column:
+    """The bucket of `_v` between `lo` and `hi`; never falls as the value rises, and tells the two ends apart."""
+    if isinstance(lo, float):
+        return F.floor((F.col("_v") - F.lit(lo)) / F.lit(hi - lo if hi > lo else 1.0) * F.lit(buckets)).cast("int")
+    width = -(-(hi - lo + 1) // buckets)
+    return F.expr(f"cast((cast(_v as decimal(20,0)) - ({lo})) div {width} as int)")
+
+
 def iqr_flag(value: Column, q1: Column, q3: Column, k: Union[float, str] = 1.5) -> Column:
     """'High Outlier' above q3 + k*iqr, 'Low Outlier' below q1 - k*iqr, else 'Normal'."""
     iqr = q3 - q1
@@ -266,36 +274,45 @@ def exclusive_prefix(
 ) -> DataFrame:
     """Add, per row, the sum or maximum of `value` over the earlier rows of its group.
 
-    Rows must be unique on (group, order). A group may be as large as the whole
-    table: rows are range-sorted on (group, order) and checkpointed, so a large
-    group is spread over many partitions; the prefix inside each partition is a
-    window over one partition's rows, and the totals of earlier partitions are
-    carried over from a table with one row per (partition, group).
+    See `exclusive_prefixes`, which adds several at once.
+    """
+    return exclusive_prefixes(df, group, order, {out: (how, value)})
+
+
+def exclusive_prefixes(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], prefixes: Mapping[str, Tuple[str, str]]
+) -> DataFrame:
+    """Add, per row, sums or maxima over the earlier rows of its group.
+
+    `prefixes` maps each new column to ("sum" or "max", column). Rows must be unique on
+    (group, order). A group may be as large as the whole table: rows are range-sorted on
+    (group, order) and checkpointed, so a large group is spread over many partitions; the
+    prefix inside each partition is a window over one partition's rows, and the totals of
+    earlier partitions are carried over from a table with one row per (partition, group).
     """
-    if how not in ("sum", "max"):
+    if any(how not in ("sum", "max") for how, _ in prefixes.values()):
         raise ValueError("how must be 'sum' or 'max'")
-    agg = F.sum if how == "sum" else F.max
-    spark = df.sparkSession
-    shared_folder(spark)
+    total = {out: (F.sum if how == "sum" else F.max) for out, (how, _) in prefixes.items()}
+    shared_folder(df.sparkSession)
     keys = [F.asc_nulls_first(g) for g in group]
     pinned = df.orderBy(*keys, *order).checkpoint(eager=True)
     tagged = pinned.withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = tagged.withColumn("_in", agg(value).over(inside))
-    totals = tagged.groupBy("_part", *group).agg(agg(value).alias("_tot"))
+    rows = tagged.withColumns({f"_in_{out}": total[out](value).over(inside) for out, (_, value) in prefixes.items()})
+    totals = tagged.groupBy("_part", *group).agg(*[total[out](value).alias(f"_tot_{out}") for out, (_, value) in prefixes.items()])
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         F.col("_part").alias("_cpart"),
         *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group)],
-        agg("_tot").over(earlier).alias("_before"),
+        *[total[out](f"_tot_{out}").over(earlier).alias(f"_before_{out}") for out in prefixes],
     )
     cond = [F.col("_part") == F.col("_cpart")] + [F.col(g).eqNullSafe(F.col(f"_k{i}")) for i, g in enumerate(group)]
-    joined = rows.join(carried, cond, "inner")
-    if how == "sum":
-        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_before"), F.col("_in"))
-    return joined.select(*df.columns, combined.alias(out))
+    combined = []
+    for out, (how, _) in prefixes.items():
+        before, here = F.col(f"_before_{out}"), F.col(f"_in_{out}")
+        added = F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0)) if how == "sum" else F.greatest(before, here)
+        combined.append(added.alias(out))
+    return rows.join(carried, cond, "inner").select(*df.columns, *combined)
 
 
 def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str = "ranking") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import classify, mean_rounded, round_ratio, scaled_whole
@@ -276,3 +276,25 @@ def weighted_region_summary(t: WorldTables) -> DataFrame:
         round_ratio(F.col("_gnp"), F.col("total_population"), 2).alias("weighted_gnp_per_capita"),
         round_ratio(F.col("_life"), F.col("total_population") * F.lit(10), 2).alias("weighted_life_expectancy"),
     )
+
+
+def region_growth_balance(t: WorldTables) -> DataFrame:
+    """Growth of national product and income per head of each region, each with its rank.
+
+    Only markets with an earlier national product count. Both figures come from the region's
+    totals. The ranks run over one row per region, a set that does not grow with the data.
+    """
+    m = market_base(t).where("GNPOld > 0")
+    total = lambda name: F.sum(scaled_whole(F.col(name), 2))
+    r = m.groupBy("Continent", "Region").agg(
+        F.count(F.lit(1)).alias("market_count"), total("GNP").alias("gnp"), total("GNPOld").alias("old"), F.sum(F.col("Population").cast("decimal(20,0)")).alias("people")
+    )
+    r = r.select(
+        "Continent",
+        "Region",
+        "market_count",
+        round_ratio((F.col("gnp") - F.col("old")) * 100, F.col("old"), 2).alias("gnp_growth_perc"),
+        round_ratio(F.col("gnp") * 10000, F.col("people"), 2).alias("gnp_per_capita"),
+    )
+    rank = lambda name: F.dense_rank().over(Window.orderBy(F.desc(name)))
+    return r.select("*", rank("gnp_growth_perc").alias("growth_ranking"), rank("gnp_per_capita").alias("income_ranking"))

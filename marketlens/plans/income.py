@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import round_ratio
 from marketlens.operators.groups import label_distribution
 from marketlens.operators.normalize import attach_row
 from marketlens.operators.ranking import (
     global_row_number,
     iqr_flag,
     iqr_outliers,
+    position_at,
     positional_quantiles,
     positional_values,
     rank_tier,
@@ -51,16 +53,23 @@ def income_tiers(t: WorldTables, low: float = 0.1, high: float = 0.9, k: float =
     return out.orderBy(F.desc("GNPperCapita"), F.asc("Code"))
 
 
-def income_tier_distribution(t: WorldTables) -> DataFrame:
-    """Count and share of markets per income tier."""
-    tiers = income_tiers(t).select("income_tier")
-    return label_distribution(tiers, "income_tier", total_from=market_base(t))
+def income_tier_distribution(t: WorldTables, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Count and share of markets per income tier.
 
-
-def outlier_distribution(t: WorldTables) -> DataFrame:
-    """Count and share of markets per income outlier flag."""
-    flags = income_tiers(t).select("outlier_flag")
-    return label_distribution(flags, "outlier_flag", total_from=market_base(t))
+    Tiers are runs of positions, so their sizes follow from the number of markets alone.
+    """
+    n = market_base(t).agg(F.count(F.lit(1)).alias("n"))
+    below, top = position_at(low, F.col("n")), F.col("n") - position_at(high, F.col("n"))
+    sizes = zip(INCOME_TIERS, (F.least(below, F.col("n") - top), F.greatest(F.col("n") - top - below, F.lit(0)), top), strict=True)
+    tiers = n.select("n", F.inline(F.array(*[F.struct(F.lit(name).alias("income_tier"), size.alias("count")) for name, size in sizes])))
+    return tiers.where("count > 0").select("income_tier", "count", round_ratio(F.col("count") * 100, F.col("n"), 2).alias("percentage"))
+
+
+def outlier_distribution(t: WorldTables, k: float = 1.5) -> DataFrame:
+    """Count and share of markets per income outlier flag; the quartiles are found without sorting."""
+    m = market_measures(t).select("pc")
+    flags = attach_row(m, positional_values(m, "pc", QUARTILES)).select(iqr_flag(F.col("pc"), F.col("q1"), F.col("q3"), k).alias("outlier_flag"))
+    return label_distribution(flags, "outlier_flag")
 
 
 def city_global_rank(t: WorldTables) -> DataFrame:

@@ -34,6 +34,7 @@ def _complexity(t: WorldTables, keep_code: bool) -> DataFrame:
     level = classify([(langs >= n, label) for n, label in DIVERSITY_LEVELS], DIVERSITY_DEFAULT)
     structure = classify([(official >= 3, MULTI_OFFICIAL), (official == 1, SINGLE_OFFICIAL)], NO_STRUCTURE)
     return joined.select(
+        "Code",
         code.alias("CountryCode"),
         "Name",
         "Region",
@@ -51,18 +52,23 @@ def language_complexity(t: WorldTables) -> DataFrame:
     As in the historical report, the code comes from the language side, so a market
     without language rows shows a NULL code and NULL counts.
     """
-    return _complexity(t, keep_code=False)
+    return _complexity(t, keep_code=False).drop("Code")
 
 
 def language_complexity_corrected(t: WorldTables) -> DataFrame:
     """Language complexity with each market's own code and zero counts when it has none."""
-    return _complexity(t, keep_code=True)
+    return _complexity(t, keep_code=True).drop("Code")
 
 
 def vv_language_complexity(t: WorldTables) -> DataFrame:
     """Language complexity as the reporting view publishes it."""
-    c = language_complexity(t)
-    return c.select(
+    return vv_language_complexity_by_code(t).drop("Code")
+
+
+def vv_language_complexity_by_code(t: WorldTables) -> DataFrame:
+    """The reporting view with each market's `Code`, also where the view shows none."""
+    return _complexity(t, keep_code=False).select(
+        "Code",
         "CountryCode",
         F.col("Name").alias("CountryName"),
         "Region",

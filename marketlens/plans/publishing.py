@@ -11,8 +11,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import geography, government, income, languages, markets, quality, scoring
-from marketlens.sources.store import read_latest, write_version
+from marketlens.plans import geography, government, income, languages, markets, quality, revisions, scoring
+from marketlens.sources.store import read_latest, shared_folder, write_together, write_version
 from marketlens.sources.world import WorldTables
 
 BASE_VIEWS: dict[str, Callable[[WorldTables], DataFrame]] = {
@@ -59,6 +59,50 @@ def publish_reporting_views(t: WorldTables, target: str) -> DataFrame:
     return _counts(spark, list(REPORTING_VIEWS), "view_name")
 
 
+# The reporting views with the market's own code in front, by which two editions are compared.
+REPORTS_BY_CODE: dict[str, Callable[[WorldTables], DataFrame]] = {
+    "vv_market_assessment": lambda t: scoring.vv_market_assessment(t).select(F.col("CountryCode").alias("Code"), "*"),
+    "vv_market_segmentation": lambda t: scoring.vv_market_segmentation(t).select(F.col("CountryCode").alias("Code"), "*"),
+    "vv_language_complexity": languages.vv_language_complexity_by_code,
+}
+
+
+def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows of two editions of a report, and markets added, removed and changed in any column."""
+    row = lambda df, name: df.select("Code", F.struct(*[c for c in df.columns if c != "Code"]).alias(name))
+    both = row(before, "old").join(row(after, "new"), "Code", "full_outer")
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.agg(
+        F.count_if(old).alias("rows_before"),
+        F.count_if(new).alias("rows_after"),
+        F.count_if(new & ~old).alias("added"),
+        F.count_if(old & ~new).alias("removed"),
+        F.count_if(old & new & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+    )
+
+
+def refresh_market_reports(t: WorldTables, rev: DataFrame, target: str) -> DataFrame:
+    """Apply the revision feed and publish the three reports anew; what changed in each.
+
+    Revisions that can't be applied are quarantined, and the refreshed country table is written. The
+    reports appear together as one version, so readers never see reports of different editions, also if
+    the job stops. A rerun starts from the same inputs and publishes the same rows.
+    """
+    spark = t.country.sparkSession
+    shared_folder(spark)
+    publish(revisions.invalid_indicator_revisions(rev, t.country, strict=True), f"{target}/quarantine", "revision_quarantine")
+    country = publish(revisions.refreshed_country(rev, t.country), f"{target}/country", "country_refreshed")
+    fresh = WorldTables(country, t.city, t.countrylanguage)
+    after = {name: build(fresh).checkpoint() for name, build in REPORTS_BY_CODE.items()}
+    version = write_together({name: rows.drop("Code") for name, rows in after.items()}, f"{target}/reports")
+    out = None
+    for name, build in REPORTS_BY_CODE.items():
+        spark.read.parquet(f"{version}/{name}").createOrReplaceTempView(name)
+        row = edition_changes(build(t), after[name]).select(F.lit(name).alias("view_name"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def validate_world_data(t: WorldTables, target: str) -> DataFrame:
     """Run every check, write each check's offending rows to its quarantine folder.
 

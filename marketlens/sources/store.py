@@ -3,14 +3,15 @@
 Each write goes to a fresh version folder under the target; Spark's commit protocol
 marks a finished folder with `_SUCCESS`. Readers take the newest finished version, so
 a job stopped half-way never exposes a partial table, and a rerun replaces the result
-as a whole. Old versions are left in place for a retention job to remove.
+as a whole. Versions are numbered, so the clock of the machine plays no part in which is
+newest. Old versions are left in place for a retention job to remove.
 """
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
-from typing import Optional
+from typing import Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,10 +64,32 @@ def latest_version(spark: SparkSession, target: str) -> Optional[str]:
     return None if best is None else f"{target.rstrip('/')}/{best}"
 
 
+def _new_version(spark: SparkSession, target: str) -> str:
+    """A path under `target` that comes after all versions there, finished or not."""
+    fs, root = _fs(spark, target)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = [int(name[len(_VERSION_PREFIX) :].split("-")[0]) for name in names if re.fullmatch(rf"{_VERSION_PREFIX}\d+-.*", name)]
+    return f"{target.rstrip('/')}/{_VERSION_PREFIX}{max(numbers, default=0) + 1:015d}-{uuid.uuid4().hex[:10]}"
+
+
+def write_together(tables: Mapping[str, DataFrame], target: str) -> str:
+    """Write several tables as one new version under `target` and return its path.
+
+    Each table is a folder of its name inside the version. The version only counts as finished once
+    all of them are, so readers of `latest_version` see all new tables or all old ones.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    path = _new_version(spark, target)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+    return path
+
+
 def write_version(df: DataFrame, target: str, partition_by: Optional[list] = None) -> str:
     """Write `df` as a new version under `target` and return its path."""
-    version = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:10]}"
-    path = f"{target.rstrip('/')}/{version}"
+    path = _new_version(df.sparkSession, target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
