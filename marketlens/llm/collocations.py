@@ -15,8 +15,6 @@ exactly. A hash that is marked by accident only adds a phrase whose exact count
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.frequent import Hashes, frequent_hashes, marked
 from marketlens.llm.hashing import blocks, mix, slice_hashes, text_bytes
 from marketlens.sources.store import shared_folder
 
 #: Bytes of text in one shard; a longer text makes a shard of its own.
 SHARD_BYTES = 4_000_000
-#: Hashes that a task packs at once, and bytes of text whose hashes share a range.
-PACKED_KEYS, PART_BYTES = 3_000_000, 50_000_000
-#: The bitmap of frequent words and pairs has 2 to this power bits, however large the corpus.
-BITMAP_POWER = 27
 #: Longest phrase, in words.
 LONGEST = 3
 #: The language of texts that name none.
@@ -139,12 +134,6 @@ def _key(shard: Shard, found: np.ndarray) -> np.ndarray:
     return key
 
 
-def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bit of each hash is set."""
-    slot = keys >> np.uint64(64 - BITMAP_POWER)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """Shards of about `SHARD_BYTES` of text."""
     kept: list[pa.RecordBatch] = []
@@ -166,77 +155,19 @@ def _shard(kept: list[pa.RecordBatch]) -> Shard:
     return Shard(text, lang)
 
 
-def _packed(parts: int, least: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The hashes of phrases and their counts, sorted and packed into ranges of hashes.
-
-    These are all words and pairs of words, or, given the bitmap of the frequent ones, longer phrases made of those.
-
-    Of each hash, 32 bits follow those that name its range of `2 ** parts`. Counts beyond `least` don't matter.
-    """
-    small = np.min_scalar_type(least)
+def _hashes(least_words: int, frequent: Broadcast | None) -> Hashes:
+    """Hashes of all words and pairs of words, or, given the bitmap of the frequent ones, of longer phrases made of those."""
 
-    def flushed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-        key, count = _summed(np.concatenate(keys), np.concatenate(counts))
-        part = (key >> np.uint64(64 - parts)).astype(np.int64)
-        cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(key))
-        count = np.minimum(count, least).astype(small)
-        key = (key << np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
-        columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (key, count)]
-        return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), *columns], names=["part", "keys", "counts"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for shard in _shards(batches):
-            paired = frequent and (lambda found, shard=shard: _marked(frequent.value, _key(shard, found[:, :2])))
+            paired = frequent and (lambda found, shard=shard: marked(frequent.value, _key(shard, found[:, :2])))
             for found, count in phrases(shard, LONGEST if frequent else 2, paired):
-                if len(found) and (found.shape[1] > 2) == bool(frequent):
-                    keys.append(_key(shard, found))
-                    counts.append(count)
-            if sum(map(len, keys)) >= PACKED_KEYS:
-                yield flushed(keys, counts)
-                keys, counts = [], []
-        if keys:
-            yield flushed(keys, counts)
+                if found.shape[1] >= least_words:
+                    yield _key(shard, found), count
 
     return run
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order and the sum of the counts of each."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
-
-
-def _frequent(parts: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The bits to set in the bitmap; the rows of one range of hashes lie next to each other."""
-    small = np.min_scalar_type(least)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
-        for part, packed in groupby(rows, itemgetter(0)):
-            keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-            for _, key, count in packed:
-                keys, counts = np.append(keys, np.frombuffer(key, np.uint32)), np.append(counts, np.frombuffer(count, small))
-            key, count = _summed(keys, counts)
-            slot = (np.uint64(part << 32) | key[count >= least]) >> np.uint64(32 + parts - BITMAP_POWER)
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64))], names=["slot"])
-
-    return run
-
-
-def _bitmap(texts: DataFrame, parts: int, least: int, frequent: Broadcast | None = None) -> np.ndarray:
-    """A bit for the beginning of each hash that `_packed` gives; set where its phrase occurs `least` times or more."""
-    packed = texts.mapInArrow(_packed(parts, least, frequent), "part long, keys binary, counts binary")
-    slots = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_frequent(parts, least), "slot long")
-    word = F.shiftright("slot", 6).alias("at")
-    marked = slots.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_POWER - 6, np.uint64)
-    bitmap[marked["at"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     """`lang`, `phrase`, `n_words` and `count` of all phrases of one to three words that occur `least` times or more.
 
@@ -247,16 +178,14 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     spark = docs.sparkSession
     shared_folder(spark)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(8, (size // PART_BYTES).bit_length())
-    short = _bitmap(texts, parts, least)
-    longer = _bitmap(texts, parts, least, spark.sparkContext.broadcast(short))
-    marked = spark.sparkContext.broadcast(short | longer)
+    short = frequent_hashes(texts, _hashes(1, None), least)
+    longer = frequent_hashes(texts, _hashes(3, spark.sparkContext.broadcast(short)), least)
+    frequent = spark.sparkContext.broadcast(short | longer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             yield _rows(pa.array([""] * len(shard.langs)), shard.langs, shard.lang_words)
-            for found, count in phrases(shard, LONGEST, lambda found, shard=shard: _marked(marked.value, _key(shard, found))):
+            for found, count in phrases(shard, LONGEST, lambda found, shard=shard: marked(frequent.value, _key(shard, found))):
                 spelled = _joined(" ", *(shard.spelling(column) for column in found.T))
                 yield _rows(spelled, shard.lang(found[:, 0]), count)
 
