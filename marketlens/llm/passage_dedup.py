@@ -18,12 +18,15 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as t
 
 from marketlens.llm import text as T
-from marketlens.llm.hashing import Words, blocks, mix, window_hashes
+from marketlens.llm.frequent import POWER, bitmap_of, marked
+from marketlens.llm.hashing import Words, blocks, window_hashes
+from marketlens.llm.joins import small_side
 from marketlens.sources.store import shared_folder
 
 
@@ -64,37 +67,40 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("text_id", "text").mapInArrow(run, "anchor long, text_id long")
 
 
-def _suspects(texts: DataFrame, length: int, kind: str) -> DataFrame:
-    """The runs of every text whose anchor is among its `anchors`."""
+def _suspects(texts: DataFrame, length: int, kind: str, shared: Broadcast, first: Broadcast) -> DataFrame:
+    """The runs of every distinct text whose anchor is marked as `shared`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch):
+            own = marked(first.value, batch.column("row_id").to_numpy().view(np.uint64))
+            for block in blocks(batch.filter(pa.array(own))):
                 hashes, anchors, rows, starts = _runs(Words(block.column("text")), length)
-                wanted = block.column("anchors")
-                owner = np.repeat(np.arange(len(block)), wanted.value_lengths().to_numpy())
-                wanted = wanted.flatten().to_numpy().view(np.uint64)
-                hit = np.isin(anchors ^ mix(rows.astype(np.uint64)), wanted ^ mix(owner.astype(np.uint64)))
+                hit = marked(shared.value, anchors)
                 taken = pa.array(rows[hit])
                 yield _batch({
                     "run": pa.array(hashes[hit].view(np.int64)), "start": pa.array(starts[hit].astype(np.int32)),
-                    "text_id": block.column("text_id").take(taken), "first": block.column("first").take(taken),
+                    "text_id": block.column("text_id").take(taken), "first": block.column("key").take(taken),
                 })
 
-    return texts.select("text_id", "text", "first", "anchors").mapInArrow(run, f"run long, start int, text_id long, first {kind}")
+    return texts.mapInArrow(run, f"run long, start int, text_id long, first {kind}")
 
 
 def _removed(texts: DataFrame, firsts: DataFrame, length: int, key: str) -> DataFrame:
-    """`text_id` and the `starts` of its runs that occur in a text with a smaller first key."""
+    """`text_id`, `first` and the `starts` of its runs that occur in a text with a smaller first key.
+
+    Shared anchors and first occurrences are marked in bitmaps, so texts are read where they lie. A bit
+    that is set by accident only adds runs that turn out to be alone, or a copy that is left out later.
+    """
+    send = texts.sparkSession.sparkContext.broadcast
+    slot = lambda column: F.shiftrightunsigned(column, 64 - POWER).alias("slot")
     anchors = _anchors(texts, length)
     shared = anchors.groupBy("anchor").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a <> b")
-    wanted = anchors.join(shared.select("anchor"), "anchor").groupBy("text_id").agg(F.collect_set("anchor").alias("anchors"))
-    wanted = wanted.join(firsts, "text_id").checkpoint()
-    one_each = texts.join(wanted, "text_id").where(F.col(key) == F.col("first"))
-    runs = _suspects(one_each, length, texts.schema[key].dataType.simpleString()).checkpoint()
+    shared, first = send(bitmap_of(shared.select(slot("anchor")))), send(bitmap_of(firsts.select(slot(F.xxhash64("text_id", "first")))))
+    rows = texts.select("text_id", F.col(key).alias("key"), "text", F.xxhash64("text_id", key).alias("row_id"))
+    runs = _suspects(rows, length, texts.schema[key].dataType.simpleString(), shared, first).checkpoint()
     earliest = runs.groupBy("run").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
-    repeated = runs.join(earliest.where("earliest < latest"), "run").where("earliest < first")
-    return repeated.groupBy("text_id").agg(F.collect_set("start").alias("starts"))
+    repeated = runs.join(small_side(earliest.where("earliest < latest").select("run", "earliest")), "run").where("earliest < first")
+    return repeated.groupBy("text_id", "first").agg(F.collect_set("start").alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id") -> DataFrame:
@@ -111,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_
     known = texts.where(F.col(key).isNotNull())
     firsts = known.groupBy("text_id").agg(F.min(key).alias("first"))
     removed = _removed(known, firsts, length, key)
-    marks = firsts.join(removed, "text_id", "left")
+    marks = firsts.join(removed, ["text_id", "first"], "left")
     marked = texts.join(marks, "text_id", "left").select(
         key, "text", F.when(F.col(key).isNotNull(), F.col("starts")).alias("starts"), F.coalesce(F.col(key) > F.col("first"), F.lit(False)).alias("copy")
     )
