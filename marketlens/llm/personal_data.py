@@ -102,6 +102,17 @@ def _uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     return docs.select(F.explode(pairs).alias("context")).join(small_side(contexts), "context").groupBy("context").agg(F.count("*").alias("uses"))
 
 
+def _plausible(docs: DataFrame, contexts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The contexts that could still be trusted after counting their uses in the texts with an at sign.
+
+    Common pairs of words are mostly used without a number after them. A few texts show that already,
+    so their uses need not be counted in all the others.
+    """
+    most = edges.groupBy("context").agg(F.sum("times").alias("most"))
+    seen = _uses(docs.where(F.col("text").contains("@")), contexts)
+    return contexts.join(most, "context").join(seen, "context", "left").where(F.coalesce("uses", F.lit(0)) * TRUST <= F.col("most")).select("context").checkpoint()
+
+
 def trusted_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
     """`context`, `kind` and `trust` of the contexts that reliably introduce personal data.
 
@@ -112,7 +123,7 @@ def trusted_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
     every = found.select(F.explode(F.concat("seeds", "numbers")).alias("s")).where("s.context is not null")
     edges = every.groupBy("s.context", "s.kind", F.xxhash64("s.value").alias("value")).agg(F.count("*").alias("times"))
     seeded = edges.where("kind <> 'number'").groupBy("context").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    contexts = seeded.select("context")
+    contexts = _plausible(docs, seeded.select("context"), edges)
     edges = edges.join(contexts, "context").join(_uses(docs, contexts), "context").checkpoint()
     seeds, numbers = edges.where("kind <> 'number'"), edges.where("kind = 'number'").drop("kind")
     weights = seeds.groupBy("context", "kind", "uses").agg(F.sum("times").alias("sure"))
