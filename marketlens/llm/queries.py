@@ -101,8 +101,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct segmentations of every document into subword pieces, each with the text it decodes to."""
-    vocabulary = subwords.Vocabulary.read()
-    return subwords.decode(subwords.encode(_read(spark, folder, "documents"), vocabulary), vocabulary)
+    return subwords.round_trip(_read(spark, folder, "documents"), subwords.Vocabulary.read())
 
 
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:

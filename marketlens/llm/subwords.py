@@ -16,7 +16,7 @@ the text exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +34,7 @@ LONGEST_WORD = 32
 #: Bytes of text walked together; their search takes some 100 times as much memory.
 WALKED_BYTES = 400_000
 #: A task forgets the words it has laid out once they have this many nodes, some 100 bytes each.
-MOST_NODES = 3_000_000
+MOST_NODES = 1_000_000
 #: No Gumbel noise exceeds this, as `_uniform` stays 2**-53 away from 1.
 MOST_NOISE = 37.0
 #: Weight of a byte piece. Only characters without a piece of their own are spelled in bytes.
@@ -389,13 +389,41 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, key: str =
     segmentation is among those sampled, given the best one left out). A null or empty text
     has one segmentation, without pieces. Rows that are equal in key and text get equal ones.
     """
-    if len(vocabulary.pieces) > 1 << 16:
-        raise ValueError("piece ids must fit in 16 bits")
-    schema = t.StructType([
+    return _with_seeds(docs, key).mapInArrow(_encoded(vocabulary, samples, key), _encoded_schema(docs, key))
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encoded` with the `text` that its `pieces` spell; null pieces give a null text."""
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(_decoded(vocabulary), _with_text(encoded.schema))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, key: str = "doc_id") -> DataFrame:
+    """What `decode` gives for `encode`, in one pass, so that each task needs only one Python worker."""
+    encoded, decoded = _encoded(vocabulary, samples, key), _decoded(vocabulary)
+    return _with_seeds(docs, key).mapInArrow(lambda batches: decoded(encoded(batches)), _with_text(_encoded_schema(docs, key)))
+
+
+def _with_seeds(docs: DataFrame, key: str) -> DataFrame:
+    return docs.select(key, "text", F.xxhash64(key).alias("seed"))
+
+
+def _encoded_schema(docs: DataFrame, key: str) -> t.StructType:
+    return t.StructType([
         docs.schema[key], t.StructField("sample", t.IntegerType()), t.StructField("pieces", t.BinaryType()), t.StructField("n_pieces", t.IntegerType()),
         t.StructField("log_probability", t.DoubleType()), t.StructField("log_inclusion", t.DoubleType()),
     ])
 
+
+def _with_text(schema: t.StructType) -> t.StructType:
+    return t.StructType([*schema.fields, t.StructField("text", t.StringType())])
+
+
+def _encoded(vocabulary: Vocabulary, samples: int, key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    if len(vocabulary.pieces) > 1 << 16:
+        raise ValueError("piece ids must fit in 16 bits")
+    names = [key, "sample", "pieces", "n_pieces", "log_probability", "log_inclusion"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(vocabulary)
         for batch in batches:
@@ -407,14 +435,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, key: str =
                 yield pa.RecordBatch.from_arrays([
                     block.column(key).take(pa.array(row)), pa.array(number, pa.int32()), pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()),
                     pa.array([len(x) for x in ids], pa.int32()), pa.array(probability), pa.array(inclusion),
-                ], names=schema.names)
+                ], names=names)
 
-    return docs.select(key, "text", F.xxhash64(key).alias("seed")).mapInArrow(run, schema)
+    return run
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`encoded` with the `text` that its `pieces` spell; null pieces give a null text."""
-    encoded = encoded.drop("text")
+def _decoded(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     pieces = vocabulary.pieces
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -422,4 +448,4 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = [None if x is None else b"".join([pieces[i] for i in np.frombuffer(x, "<u2").tolist()])[1:].decode() for x in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(run, t.StructType([*encoded.schema.fields, t.StructField("text", t.StringType())]))
+    return run
