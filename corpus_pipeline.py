@@ -38,8 +38,7 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample segmentations of every text into pieces of the vocabulary, each with the text it decodes to."""
-    vocabulary = subwords.Vocabulary.read()
-    return subwords.decode(subwords.encode(docs, vocabulary), vocabulary)
+    return subwords.round_trip(docs, subwords.Vocabulary.read())
 
 
 STAGES = [
