@@ -37,14 +37,15 @@ BLOCK = frozenset(
 )
 #: Blocks that end an open paragraph.
 _CLOSES_PARAGRAPH = BLOCK - {"caption", "tbody", "tfoot", "thead", "tr"}
-#: Words in a class, id or role that name boilerplate.
+#: A class, id or role made of these words alone names boilerplate: `cookie-notice` does, `has-sidebar` doesn't.
 _NAMES = (
     "ad|ads|advert|adverts|advertisement|advertising|sponsor|sponsored|promo|banner|cookie|cookies|consent|gdpr|notice|alert|popup|modal|overlay"
     "|comment|comments|disqus|respond|replies|sidebar|menu|nav|navbar|navigation|breadcrumb|breadcrumbs|footer|masthead|related|share|sharing|social"
     "|newsletter|subscribe|signup|widget|toolbar|pagination|complementary|contentinfo|search"
 )
-_NAMED = re.compile(rf"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"[^"]*?(?<![a-z0-9])(?:{_NAMES})(?![a-z0-9])|'[^']*?(?<![a-z0-9])(?:{_NAMES})(?![a-z0-9])|(?:{_NAMES})(?![a-z0-9]))""", re.I)
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<|[^<]+""", re.S)
+_NAMED = re.compile(f"(?:{_NAMES})(?:[-_]+(?:{_NAMES}))*", re.I)
+_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*))""", re.I)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<|[^<]+""", re.S)
 
 
 @dataclass
@@ -84,13 +85,18 @@ def parse(page: str) -> Element:
             elif tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
                 _close(path, tag)
             inside = any(e.tag in ("article", "main") for e in path)
-            skipped = tag in BOILERPLATE or (tag == "header" and not inside) or (tag not in ("html", "body") and bool(_NAMED.search(token[3])))
+            skipped = tag in BOILERPLATE or (tag == "header" and not inside) or (tag not in ("html", "body") and _is_named(token[3]))
             element = Element(tag, skipped)
             path[-1].parts.append(element)
             path.append(element)
     return root
 
 
+def _is_named(attributes: str) -> bool:
+    """Whether a class, the id or the role names boilerplate."""
+    return any(_NAMED.fullmatch(name) for found in _ATTRIBUTE.findall(attributes) for name in "".join(found).split())
+
+
 #: Elements beyond which an end tag, given or implied, doesn't reach.
 _SCOPES = frozenset("article aside div footer header main nav section table td th ul ol".split())
 
