@@ -7,6 +7,10 @@ large are split once more; those still large at the end are compared in blocks o
 size, each pair of blocks in a bucket of its own. Within a bucket, every pair is compared by sketch; nodes that
 look alike form loose groups, and the exact similarity of all pairs within those decides.
 
+Sketches of short texts say little, as few shingles fill them. Sets of up to `SHORT` shingles
+therefore also meet by their first shingles in hash order, of which similar sets share one
+at least, and are compared whole.
+
 The number of runs follows from the recall asked for. Only rows of fixed size are
 shuffled for all documents; shingle sets travel only for documents in loose groups, once
 each for a small group and in blocks of bounded size for a large one.
@@ -36,6 +40,8 @@ SMALL_BUCKET, DEPTH = 64, 3
 BUCKET_BLOCK = 1024
 #: Sketches that agree in this share of tokens are worth an exact comparison.
 LOOSE = 0.6
+#: Shingle sets up to this size are also compared whole.
+SHORT = 32
 #: Nodes of a loose group that are compared with each other in one task.
 BLOCK = 256
 
@@ -96,6 +102,12 @@ def _batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
+def _sets(hashes: np.ndarray, rows: np.ndarray, count: int) -> list[bytes]:
+    """The shingle set of each text as bytes."""
+    cuts = np.searchsorted(rows, np.arange(count + 1))
+    return [hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 def _binary(table: np.ndarray) -> pa.Array:
     """The rows of a table as binary values."""
     width = table.shape[1] * table.itemsize
@@ -106,12 +118,14 @@ def _sketched(docs: DataFrame, key: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch):
-                found = shingles(block.column("text"))
-                nodes = node_ids(*found, len(block))
-                yield _batch({"key": block.column("key"), "node": pa.array(nodes), "sketch": _binary(sketches(*found, len(block)))})
+                hashes, rows = shingles(block.column("text"))
+                nodes = node_ids(hashes, rows, len(block))
+                short = np.bincount(rows, minlength=len(block))[rows] <= SHORT
+                sets = pa.array([x or None for x in _sets(hashes[short], rows[short], len(block))], pa.binary())
+                yield _batch({"key": block.column("key"), "node": pa.array(nodes), "sketch": _binary(sketches(hashes, rows, len(block))), "short": sets})
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), "text").mapInArrow(run, f"key {kind}, node long, sketch binary")
+    return docs.select(F.col(key).alias("key"), "text").mapInArrow(run, f"key {kind}, node long, sketch binary, short binary")
 
 
 def _children(similarity: float, roots: int):
@@ -170,6 +184,56 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch({"a": pa.array(node[moved]), "b": pa.array(node[links[moved]])})
 
 
+def _first_shingles(similarity: float):
+    """Buckets of short sets: two sets of this similarity have one of these shingles in common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x, np.uint64) for x in batch.column("short").to_pylist()]
+            first = [x[: len(x) - math.ceil(similarity * len(x) - 1e-9) + 1] for x in sets]
+            row = np.repeat(np.arange(len(first)), [len(x) for x in first])
+            bucket = np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64)
+            yield _batch({"node": batch.column("node").take(pa.array(row)), "bucket": pa.array(bucket)})
+
+    return run
+
+
+def _short_links(similarity: float):
+    """Link short sets of a bucket that are similar to the least node they are joined with."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            if not len(table):
+                continue
+            bucket, node, sets = table["bucket"].to_numpy(), table["node"].to_numpy(), table["short"].to_pylist()
+            size = np.array([len(x) // 8 for x in sets])
+            padded = np.frombuffer(b"".join(x.ljust(8 * SHORT, b"\0") for x in sets), np.uint64).reshape(-1, SHORT)
+            close = []
+            for i, j in pairs(bucket):
+                fits = np.flatnonzero(np.minimum(size[i], size[j]) >= similarity * np.maximum(size[i], size[j]) - 1e-6)
+                for part in np.array_split(fits, len(fits) // 4096 + 1):
+                    a, b = i[part], j[part]
+                    both = np.sort(np.concatenate([padded[a], padded[b]], axis=1), axis=1)
+                    common = ((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != 0)).sum(1)
+                    same = common >= similarity * (size[a] + size[b] - common) - 1e-6
+                    close.append((a[same], b[same]))
+            if close:
+                links = least_joined(*(np.concatenate(x) for x in zip(*close, strict=True)), len(bucket))
+                moved = np.flatnonzero(links != np.arange(len(bucket)))
+                yield _batch({"a": pa.array(node[moved]), "b": pa.array(node[links[moved]])})
+
+    return run
+
+
+def _short_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Links between similar nodes with few shingles; none of them is missed."""
+    short = nodes.where("short is not null").select("node", "short")
+    rows = short.mapInArrow(_first_shingles(similarity), "node long, bucket long")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    met = in_blocks(rows.join(sizes, "bucket")).join(short, "node")
+    return met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_short_links(similarity), "a long, b long")
+
+
 def _exact_links(similarity: float):
     """Compare the shingle sets of a block exactly; pairs are counted, not listed."""
 
@@ -202,9 +266,7 @@ def _with_shingles(docs: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             for block in blocks(batch):
                 hashes, rows = shingles(block.column("text"))
-                cuts = np.searchsorted(rows, np.arange(len(block) + 1))
-                sets = pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
-                yield _batch({"node": pa.array(node_ids(hashes, rows, len(block))), "shingles": sets})
+                yield _batch({"node": pa.array(node_ids(hashes, rows, len(block))), "shingles": pa.array(_sets(hashes, rows, len(block)), pa.binary())})
 
     return docs.select(F.col(key).alias("key"), "text").mapInArrow(run, "node long, shingles binary")
 
@@ -217,14 +279,16 @@ def similar_groups(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9
     same shingle set, the row itself included, and `n_links` all other rows that are
     similar. Documents without a word are similar to none and form groups of their own.
     A pair at the threshold is found with probability `recall` or more, closer pairs
-    almost surely; what is reported is always exact.
+    almost surely, and pairs of texts with up to `SHORT` shingles always; what is reported is always exact.
     """
     shared_folder(docs.sparkSession)
     rows = _sketched(docs, key).checkpoint()
-    nodes = rows.where("node <> 0").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    nodes = rows.where("node <> 0").groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("short").alias("short"))
     nodes = nodes.checkpoint()
-    leaves = _leaves(nodes, similarity, runs_for(recall)).join(nodes, "node")
-    loose = connected_groups(leaves.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_alike, "a long, b long"))
+    sketched = nodes.select("node", "sketch")
+    leaves = _leaves(sketched, similarity, runs_for(recall)).join(sketched, "node")
+    alike = leaves.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_alike, "a long, b long")
+    loose = connected_groups(alike.union(_short_pairs(nodes, similarity)))
     firsts = rows.select("node", "key").join(loose, "node").groupBy("node", "group").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     firsts = firsts.checkpoint()
     exact = _compared(docs, firsts, similarity, key).checkpoint()
