@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import expansion, geography, government, income, languages, markets, quality, scoring
+from marketlens.plans import expansion, geography, government, income, languages, markets, outlook, quality, scoring, screening
 from marketlens.sources import world
 
 
@@ -484,3 +484,34 @@ def refresh_market_reports(spark, location, output=None):
     from marketlens.plans.publishing import refresh_market_reports as run
 
     return run(_t(spark, location), _rev(spark, location), _out(spark, "refresh_market_reports", location, output))
+
+
+def score_drivers(spark, location):
+    """How much of the difference between market scores comes from each factor."""
+    return outlook.score_drivers(_t(spark, location))
+
+
+def market_outlook(spark, location, horizon=5):
+    """Markets rescored with their figures projected `horizon` years ahead."""
+    return outlook.market_outlook(_t(spark, location), _rev(spark, location), horizon)
+
+
+def income_inequality(spark, location):
+    """How unequally income is spread over people in the world, each continent and each region."""
+    return outlook.income_inequality(_t(spark, location))
+
+
+def reconcile_indicator_sources(spark, location):
+    """One agreed value for each figure that reporting bodies differ on."""
+    return screening.reconcile_indicator_sources(_rev(spark, location), _t(spark, location).country)
+
+
+def screen_indicator_revisions(spark, location, output=None):
+    """Write the revisions that stray implausibly far to a quarantine and all others as the screened feed."""
+    from marketlens.plans.publishing import publish
+
+    out = _out(spark, "screen_indicator_revisions", location, output)
+    compared = publish(screening.compared_revisions(_rev(spark, location), _t(spark, location).country), f"{out}/compared", "compared_revisions")
+    flagged = screening.flagged_revisions(compared)
+    publish(screening.passed(flagged), f"{out}/screened", "screened_revisions")
+    return publish(screening.held_back(flagged), f"{out}/quarantine", "implausible_revisions")
