@@ -53,15 +53,15 @@ def round_ratio(num: Column, den: Column, digits: int = 0) -> Column:
     return F.when(b == 0, F.lit(None).cast("double")).otherwise(rounded)
 
 
-def ratio(num: Column, den: Column, scale: Number = 1, digits: int | None = None) -> Column:
+def ratio(num: Column, den: Column, scale: int = 1, digits: int | None = None, places: int = 0) -> Column:
     """`scale * num / den`: a per-capita value, density or share; NULL on a zero divisor.
 
-    With `digits`, the result is rounded half away from zero exactly, which requires
-    `num * scale` and `den` to be whole numbers (or decimals, scaled internally).
+    With `digits`, the result is rounded half away from zero exactly. `places` is the
+    number of fraction digits that `num` and `den` may have.
     """
     if digits is None:
-        return F.try_divide((num * decimal_literal(scale)).cast("double"), den.cast("double"))
-    return round_ratio(num * decimal_literal(scale), den, digits)
+        return F.try_divide((num * F.lit(scale)).cast("double"), den.cast("double"))
+    return round_ratio(scaled_whole(num, places) * F.lit(scale), scaled_whole(den, places), digits)
 
 
 def per_capita(gnp: Column, population: Column) -> Column:

@@ -20,6 +20,8 @@ from marketlens.functions.numeric import decimal_literal
 from marketlens.sources.store import shared_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+#: Ranks of distinct values that are sent to all tasks; a larger table is joined by a shuffle.
+BROADCAST_RANKS = 100_000
 
 
 def global_row_number(
@@ -320,7 +322,8 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str
 
     A row's rank is one plus the rows of its group with a larger value: rows are
     counted per (group, value), the counts are summed over larger values with
-    `exclusive_prefix`, and the ranks are joined back on (group, value).
+    `exclusive_prefix`, and the ranks are joined back on (group, value). Up to
+    `BROADCAST_RANKS` of them are broadcast, so that the rows stay where they are.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
     prefixed = exclusive_prefix(counts, group, [F.desc_nulls_last(value)], "_cnt", "sum", "_above")
@@ -331,4 +334,6 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str
         (F.col("_above") + 1).cast("int").alias(out),
     )
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)] + [F.col(value).eqNullSafe(F.col("_v"))]
+    if prefixed.limit(BROADCAST_RANKS + 1).count() <= BROADCAST_RANKS:
+        ranks = F.broadcast(ranks)
     return df.join(ranks, cond, "inner").select(*df.columns, out)

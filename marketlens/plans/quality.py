@@ -198,12 +198,15 @@ def preview(df: DataFrame, key: list[str], n: int = 10, table_name: str | None =
     """The first n rows in key order (NULLs first), each as a JSON string.
 
     Rows with equal keys are ordered by their JSON text, so the preview is the same
-    on every run. The limit is a top-n per partition, so at most n rows per task
-    move before the final pick.
+    on every run. The first n keys are found from the key columns alone; only rows
+    with one of these keys are read whole and turned into JSON.
     """
+    keys = [F.col(f"`{k}`") for k in key]
+    wanted = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)]).orderBy(*[F.asc_nulls_first(f"_k{i}") for i in range(len(key))]).limit(n)
+    rows = df.join(F.broadcast(wanted), [k.eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)], "left_semi")
     payload = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
-    order = [F.asc_nulls_first(k) for k in key] + [F.asc("row_json")]
-    first = df.select(*[F.col(f"`{k}`") for k in key], payload.alias("row_json")).orderBy(*order).limit(n)
+    order = [F.asc_nulls_first(f"`{k}`") for k in key] + [F.asc("row_json")]
+    first = rows.select(*keys, payload.alias("row_json")).orderBy(*order).limit(n)
     return first.select(
         F.lit(table_name).alias("table_name"),
         F.row_number().over(Window.orderBy(*order)).alias("row_position"),

@@ -20,7 +20,7 @@ from marketlens.functions.numeric import (
 )
 from marketlens.operators.groups import label_distribution
 from marketlens.operators.normalize import attach_row, minmax_bounds
-from marketlens.operators.ranking import rank_within_groups
+from marketlens.operators.ranking import rank_within_groups, top_per_group
 from marketlens.operators.stats import least_squares_2, pearson, pearson_expr
 from marketlens.plans.markets import (
     market_base,
@@ -314,13 +314,8 @@ def top_markets_per_region(t: WorldTables, k: int = 3) -> DataFrame:
     The rank filter is applied before the shuffle by region, so a region with many
     markets sends only its local leaders.
     """
-    from marketlens.operators.ranking import top_per_group
-
-    scores = vv_market_assessment(t).select(
-        F.col("CountryCode").alias("Code"), "CountryName", "Region", "market_potential_score"
-    )
-    continents = market_base(t).select(F.col("Code").alias("_code"), "Continent")
-    rows = scores.join(continents, F.col("Code") == F.col("_code"), "inner")
+    score = potential_score(F.col("population_norm"), F.col("gnp_norm"), F.col("life_expect_norm"))
+    rows = assessment_norms(t.country).select("Continent", "Region", "Code", F.col("Name").alias("CountryName"), score.alias("market_potential_score"))
     order = [F.desc_nulls_last("market_potential_score"), F.asc("Code")]
     top = top_per_group(rows, ["Region"], order, k=k, keep_ties=False, rank_col="position")
     return top.select("Continent", "Region", F.col("position").cast("int").alias("position"), "Code", "CountryName", "market_potential_score")

@@ -5,18 +5,25 @@ marks a finished folder with `_SUCCESS`. Readers take the newest finished versio
 a job stopped half-way never exposes a partial table, and a rerun replaces the result
 as a whole. Versions are numbered, so the clock of the machine plays no part in which is
 newest. Old versions are left in place for a retention job to remove.
+
+A table that changes a little at a time is kept as a log instead: most versions hold only
+the changed rows, and now and then one holds the whole table. Readers take the newest whole
+version with all changes after it, and keep the valid row of each key themselves.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from typing import Mapping, Optional
+from typing import Callable, Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v"
 _PACKAGE_FOLDER = "marketlens"
+_WHOLE_SUFFIX = "-whole"
+#: Versions with changes after which the whole table is written again.
+CHANGES_KEPT = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,22 +53,47 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def latest_version(spark: SparkSession, target: str) -> Optional[str]:
-    """Path of the newest finished version under `target`, or None."""
+def _finished_versions(spark: SparkSession, target: str) -> list[str]:
+    """Names of the finished versions under `target`, oldest first."""
     fs, root = _fs(spark, target)
     if not fs.exists(root):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(_VERSION_PREFIX):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or name > best:
-            best = name
-    return None if best is None else f"{target.rstrip('/')}/{best}"
+    folders = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    done = [f.getName() for f in folders if f.getName().startswith(_VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    return sorted(done)
+
+
+def latest_version(spark: SparkSession, target: str) -> Optional[str]:
+    """Path of the newest finished version under `target`, or None."""
+    names = _finished_versions(spark, target)
+    return f"{target.rstrip('/')}/{names[-1]}" if names else None
+
+
+def _live_versions(spark: SparkSession, target: str) -> list[str]:
+    """Paths of the newest whole version of a log and of the changes after it; all changes if none is whole."""
+    names = _finished_versions(spark, target)
+    whole = [i for i, name in enumerate(names) if name.endswith(_WHOLE_SUFFIX)]
+    return [f"{target.rstrip('/')}/{name}" for name in names[whole[-1] if whole else 0 :]]
+
+
+def read_log(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Rows of a log: a key has one row for each live version that changed it."""
+    paths = _live_versions(spark, target)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def append_log(changes: DataFrame, target: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Add changed rows to a log that has one writer.
+
+    `fold` reduces the rows of all versions to the current table, which is written as a whole after
+    every `CHANGES_KEPT` changes. It must not mind rows that come twice, as a batch is written again
+    if the job stops before it is noted as done.
+    """
+    spark = changes.sparkSession
+    changes.write.mode("errorifexists").parquet(_new_version(spark, target))
+    if len(_live_versions(spark, target)) > CHANGES_KEPT:
+        fold(read_log(spark, target, schema)).write.mode("errorifexists").parquet(_new_version(spark, target) + _WHOLE_SUFFIX)
 
 
 def _new_version(spark: SparkSession, target: str) -> str:

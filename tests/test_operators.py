@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import round_ratio, weighted_score
+from marketlens.functions.numeric import ratio, round_ratio, weighted_score
+from marketlens.operators import ranking
 from marketlens.operators.ranking import (
     exclusive_prefix,
     global_row_number,
@@ -162,3 +163,16 @@ def test_ratio_of_any_size_is_rounded_once(spark):
     rows = [("123456789012345678901", "8"), ("-5", "8"), ("1", "0"), ("1005", "1000")]
     df = spark.createDataFrame(rows, "a string, b string").select(round_ratio(F.col("a").cast("decimal(38,0)"), F.col("b").cast("decimal(38,0)"), 2).alias("r"))
     assert [r.r for r in df.collect()] == [15432098626543209862.63, -0.63, None, 1.01]
+
+
+def test_ratio_of_decimals(spark):
+    df = spark.createDataFrame([("1.25", "0.50"), ("-0.01", "0.80"), ("1.00", "0.00"), (None, "1.00")], "a string, b string")
+    a, b = F.col("a").cast("decimal(18,2)"), F.col("b").cast("decimal(18,2)")
+    assert [r.r for r in df.select(ratio(a, b, 100, digits=0, places=2).alias("r")).collect()] == [250.0, -1.0, None, None]
+
+
+def test_ranks_too_many_to_broadcast(spark, monkeypatch):
+    df = spark.range(60).selectExpr("id", "id % 2 AS g", "id div 4 AS v")
+    few = sorted(map(tuple, rank_within_groups(df, ["g"], "v").collect()))
+    monkeypatch.setattr(ranking, "BROADCAST_RANKS", 3)
+    assert sorted(map(tuple, rank_within_groups(df, ["g"], "v").collect())) == few

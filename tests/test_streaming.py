@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marketlens.plans import geography, revisions
+from marketlens.sources import store
 from marketlens.sources.world import load_revisions, load_world_tables
 from marketlens.streaming.cities import streaming_city_validation, streaming_largest_cities
 from marketlens.streaming.revisions import daily_revision_counts, streaming_indicator_merge
@@ -47,6 +48,21 @@ def test_indicator_merge_survives_restart(spark, data_dir, scratch):
     assert quarantined == revisions.invalid_indicator_revisions(load_revisions(spark, src), country).count()
 
 
+def test_log_keeps_changes_and_is_folded(spark, scratch, monkeypatch):
+    """A batch that is written twice and one that changes nothing leave the table right."""
+    monkeypatch.setattr(store, "CHANGES_KEPT", 3)
+    schema, best = "key bigint, value bigint", lambda rows: rows.groupBy("key").agg(F.max("value").alias("value"))
+    expected = {}
+    for i in (0, 1, 1, 2, 3, 4, 5, 6):
+        changes = [(k, i * 10 + k) for k in range(i, i + 2)] if i != 4 else []
+        store.append_log(spark.createDataFrame(changes, schema), scratch, schema, best)
+        expected |= {k: max(v, expected.get(k, 0)) for k, v in changes}
+        assert dict(map(tuple, best(store.read_log(spark, scratch, schema)).collect())) == expected
+    whole = [name for name in os.listdir(scratch) if name.endswith("-whole")]
+    assert len(whole) == 2 and len(os.listdir(scratch)) == 10
+    assert store.read_log(spark, f"{scratch}/none", schema).count() == 0
+
+
 def test_city_validation_every_row_once(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     staged = split_table(src, f"{scratch}/staged", "city", 4)
