@@ -1,9 +1,10 @@
 """Personal data in whole texts: fixed patterns first, then what their contexts reveal.
 
 E-mail and network addresses, payment cards and phone numbers are found by pattern. They
-are the seeds of a bootstrap: the two words before a seed are a context, contexts that
-introduce many different seeds are trusted, and numbers that no pattern recognises are
-taken for personal data where a trusted context introduces them. Trust is computed on the
+are the seeds of a bootstrap. The last two words before a seed, the last three, and a label
+such as `tel:` are its contexts. Contexts that introduce many different seeds are trusted,
+and numbers that no pattern recognises are taken for personal data where a trusted context
+introduces them. Trust is computed on the
 graph of contexts and values over several rounds: values found in one context lend weight
 to the others they occur in.
 
@@ -50,39 +51,64 @@ KINDS: tuple[tuple[str, str, str, Callable[[Column], Column]], ...] = (
 NUMBER = rf"{_RUN_START}[0-9](?:[ -]?+[0-9]){{4,}}+"
 #: A context must introduce this many different seeds, and be followed by personal data this often.
 LEAST_SEEDS, TRUST, ROUNDS = 5, 0.5, 3
+#: A word, or its end, that announces a value.
+LABEL = r"[^ \t-\r0-9:=]++[:=]"
+#: Characters before a match in which its contexts lie, and matches that are placed together.
+REACH, BLOCK = 80, 256
 
 
 def spans(text: Column, quick: str, pattern: str, accept: Callable[[Column], Column], kind: str) -> Column:
-    """The accepted matches as (kind, start, end, value), in code points with an exclusive end."""
+    """The accepted matches as (kind, start, end, value, contexts), in code points with an exclusive end.
+
+    Contexts are hashes of what stands between a match and the one before it. Matches are placed block by
+    block, as an array that grows by one element at a time is copied each time.
+    """
+
+    def length(parts: Column, first: Column) -> Column:
+        return F.aggregate(F.slice(parts, first + 1, F.lit(BLOCK)), F.lit(0), lambda total, part: total + F.length(part))
 
     def step(done: Column, i: Column, gaps: Column, matches: Column) -> Column:
         start = done["at"] + F.length(gaps[i])
         end = start + F.length(matches[i])
-        found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), matches[i].alias("value"))
+        found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), matches[i].alias("value"), _contexts(gaps[i]).alias("contexts"))
         return F.struct(end.alias("at"), F.when(accept(matches[i]), F.concat(done["found"], F.array(found))).otherwise(done["found"]).alias("found"))
 
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,contexts:array<bigint>>>")
+
+    def blocks(gaps: Column, matches: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(matches) - 1, F.lit(BLOCK))
+        begin = F.array(F.lit(0))
+        starts = F.aggregate(firsts, begin, lambda at, first: F.concat(at, F.array(F.element_at(at, -1) + length(gaps, first) + length(matches, first))))
+
+        def placed(first: Column, start: Column) -> Column:
+            numbers = F.sequence(first, F.least(first + BLOCK, F.size(matches)) - 1)
+            return F.aggregate(numbers, F.struct(start.alias("at"), empty.alias("found")), lambda done, i: step(done, i, gaps, matches), lambda done: done["found"])
+
+        return T.let(starts, lambda known: F.flatten(F.transform(firsts, lambda first, number: placed(first, known[number]))))
+
+    def all_placed(matches: Column) -> Column:
+        return F.when(F.size(matches) > 0, T.let(F.split(text, pattern, -1), lambda gaps: blocks(gaps, matches))).otherwise(empty)
+
+    return F.when(text.rlike(quick), T.let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), all_placed)).otherwise(empty)
 
-    def placed(matches: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(matches) - 1)
-        begin = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-        whole = T.let(F.split(text, pattern, -1), lambda gaps: F.aggregate(numbers, begin, lambda done, i: step(done, i, gaps, matches), lambda done: done["found"]))
-        return F.when(F.size(matches) > 0, whole).otherwise(empty)
 
-    return F.when(text.rlike(quick), T.let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(empty)
+def _pair(first: Column, second: Column) -> Column:
+    return F.xxhash64(F.concat(first, F.lit(" "), second))
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a place, in lower case and without digits; null if there are none."""
-    before = F.substring(text, F.greatest(start - 79, F.lit(1)), F.least(start, F.lit(80)))
-    words = F.regexp_extract(before, r"([^ \t-\r]+[ \t-\r]+[^ \t-\r]+)[ \t-\r]*$", 1)
-    clean = F.regexp_replace(F.regexp_replace(F.lower(words), "[ \t-\r]+", " "), "[0-9]", "")
-    return F.when(F.length(clean) > 1, F.xxhash64(clean))
+def _contexts(gap: Column) -> Column:
+    """Hashes of the last two and three words of the text before a match, and of a label at its end."""
 
+    def hashes(tail: Column) -> Column:
+        label = F.regexp_extract(tail, rf"({LABEL})[ \t-\r]*$", 1)
+        last = lambda words, n: F.element_at(words, -n)
+        several = T.let(
+            T.words(tail),
+            lambda w: F.array(F.when(F.size(w) > 1, _pair(last(w, 2), last(w, 1))), F.when(F.size(w) > 2, F.xxhash64(_pair(last(w, 3), last(w, 2)), last(w, 1)))),
+        )
+        return F.array_compact(F.concat(several, F.array(F.when(label != "", F.xxhash64(label)))))
 
-def _with_context(span: Column) -> Column:
-    fields = [span[name].alias(name) for name in ("kind", "start", "end", "value")]
-    return F.struct(*fields, _context(F.col("text"), span["start"]).alias("context"))
+    return T.let(F.lower(F.substring(gap, -REACH, REACH)), hashes)
 
 
 def _found(docs: DataFrame, key: str) -> DataFrame:
@@ -92,14 +118,17 @@ def _found(docs: DataFrame, key: str) -> DataFrame:
     rows = rows.withColumn("seeds", F.concat(*[spans(F.col("text"), quick, pattern, accept, kind) for kind, quick, pattern, accept in KINDS]))
     rows = rows.withColumn("numbers", spans(F.col("text"), "[0-9]", NUMBER, lambda match: F.lit(True), "number"))
     rows = rows.withColumn("numbers", F.filter("numbers", lambda n: ~F.exists("seeds", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"]))))
-    return rows.select("key", "text_id", F.transform("seeds", _with_context).alias("seeds"), F.transform("numbers", _with_context).alias("numbers"))
+    return rows.select("key", "text_id", "seeds", "numbers")
 
 
 def _uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """How often each of the contexts occurs in all texts, whatever follows it."""
-    words = F.filter(F.split(F.lower(T.or_empty(F.col("text"))), T.SPACE + "+"), lambda word: word != "")
-    pairs = T.let(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))), lambda a, b: F.xxhash64(F.concat(a, F.lit(" "), b))))
-    return docs.select(F.explode(pairs).alias("context")).join(small_side(contexts), "context").groupBy("context").agg(F.count("*").alias("uses"))
+    text = F.lower(T.or_empty(F.col("text")))
+    later = lambda w, n: F.slice(w, F.lit(n), F.greatest(F.size(w), F.lit(1)))
+    pairs = lambda w: F.zip_with(w, later(w, 2), _pair)
+    several = T.let(T.words(text), lambda w: T.let(pairs(w), lambda two: F.concat(two, F.zip_with(two, later(w, 3), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))))
+    labels = F.transform(F.regexp_extract_all(text, F.lit(LABEL), F.lit(0)), lambda label: F.xxhash64(label))
+    return docs.select(F.explode(F.concat(several, labels)).alias("context")).join(small_side(contexts), "context").groupBy("context").agg(F.count("*").alias("uses"))
 
 
 def _plausible(docs: DataFrame, contexts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -120,8 +149,8 @@ def trusted_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
     numbers as much as the best context they occur in did the round before, and every other
     use of the two words counts against it.
     """
-    every = found.select(F.explode(F.concat("seeds", "numbers")).alias("s")).where("s.context is not null")
-    edges = every.groupBy("s.context", "s.kind", F.xxhash64("s.value").alias("value")).agg(F.count("*").alias("times"))
+    every = found.select(F.explode(F.concat("seeds", "numbers")).alias("s")).select("s.kind", "s.value", F.explode("s.contexts").alias("context"))
+    edges = every.groupBy("context", "kind", F.xxhash64("value").alias("value")).agg(F.count("*").alias("times"))
     seeded = edges.where("kind <> 'number'").groupBy("context").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     contexts = _plausible(docs, seeded.select("context"), edges)
     edges = edges.join(contexts, "context").join(_uses(docs, contexts), "context").checkpoint()
@@ -139,16 +168,18 @@ def trusted_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """`key`, `seeds` (by pattern) and `learned` (by context) of every row, as arrays of spans.
 
-    Spans are structs of kind, start and end in code points, the end exclusive, in order. A
+    Spans are structs of kind, start and end in code points, the end exclusive, in order. Texts may be of
+    any length, and other columns of `docs` may have any names. A
     learned span has the kind its context introduces most reliably and never overlaps a
     seed. Null and empty texts have none; repeated rows are reported each.
     """
     shared_folder(docs.sparkSession)
     found = _found(docs, key).checkpoint()
     trusted = trusted_contexts(docs, found)
-    kinds = trusted.groupBy("context").agg(F.max_by("kind", "trust").alias("kind"))
-    numbers = found.select("text_id", F.explode("numbers").alias("n")).select("text_id", "n.context", "n.start", "n.end")
-    learned = numbers.join(kinds, "context").groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("learned"))
+    kinds = trusted.groupBy("context").agg(F.max(F.struct("trust", "kind")).alias("best"))
+    numbers = found.select("text_id", F.explode("numbers").alias("n")).select("text_id", "n.start", "n.end", F.explode("n.contexts").alias("context"))
+    places = numbers.join(kinds, "context").groupBy("text_id", "start", "end").agg(F.max("best").alias("best"))
+    learned = places.groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("best.kind", "start", "end"))).alias("learned"))
     seeds = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return found.join(learned, "text_id", "left").select(F.col("key").alias(key), seeds.alias("seeds"), F.coalesce("learned", none).alias("learned"))
