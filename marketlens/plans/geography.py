@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import classify, mean_rounded, round_ratio, scaled_whole
@@ -155,23 +155,27 @@ DENSITY_CLASSES = (
 DENSITY_DEFAULT = "Logistically Challenging"
 
 
-def country_density(t: WorldTables) -> DataFrame:
-    """Population density of every market and its accessibility class.
+def accessibility_type() -> Column:
+    """The accessibility class of a row with Population and SurfaceArea.
 
-    The class compares the exact density with each threshold as
-    Population >= threshold * SurfaceArea, so it needs no division.
+    The exact density is compared with each threshold as Population >= threshold *
+    SurfaceArea, so it needs no division.
     """
-    m = market_base(t)
     area = F.col("SurfaceArea")
     rules = [((area > 0) & (F.col("Population") >= F.lit(limit) * area), label) for limit, label in DENSITY_CLASSES]
-    return m.select(
+    return classify(rules, DENSITY_DEFAULT)
+
+
+def country_density(t: WorldTables) -> DataFrame:
+    """Population density of every market and its accessibility class."""
+    return market_base(t).select(
         "Code",
         "Name",
         "Region",
         "Population",
         "SurfaceArea",
-        round_ratio(F.col("Population") * F.lit(100), scaled_whole(area, 2), 2).alias("population_density"),
-        classify(rules, DENSITY_DEFAULT).alias("accessibility_type"),
+        round_ratio(F.col("Population") * F.lit(100), scaled_whole(F.col("SurfaceArea"), 2), 2).alias("population_density"),
+        accessibility_type().alias("accessibility_type"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_rounded, round_ratio, scaled_whole
@@ -25,30 +25,33 @@ def _capitals(t: WorldTables, markets: DataFrame) -> DataFrame:
     return caps.select(F.col("ID").alias("_cid"), F.col("Name").alias("_cname"), F.col("Population").alias("_cpop"))
 
 
-def _with_capital(t: WorldTables, markets: DataFrame) -> DataFrame:
+def with_capital(t: WorldTables, markets: DataFrame) -> DataFrame:
+    """Markets with their capital's id, name and population as `_cid`, `_cname` and `_cpop`."""
     caps = _capitals(t, markets)
     return markets.join(caps, F.col("Capital") == F.col("_cid"), "left")
 
 
+def capital_share_perc() -> Column:
+    """Share of a row's Population that lives in the capital `with_capital` added."""
+    return round_ratio(F.col("_cpop") * F.lit(100), F.col("Population"), 2)
+
+
 def capital_share(t: WorldTables) -> DataFrame:
     """Share of each market's population living in its capital, largest first."""
-    rows = _with_capital(t, market_base(t))
+    rows = with_capital(t, market_base(t))
     out = rows.select(
         F.col("Name").alias("Country"),
         F.col("_cname").alias("Capital"),
         F.col("Population").alias("country_population"),
         F.col("_cpop").alias("capital_population"),
-        round_ratio(F.col("_cpop") * F.lit(100), F.col("Population"), 2).alias("capital_share_perc"),
+        capital_share_perc().alias("capital_share_perc"),
     )
     return out.orderBy(F.desc_nulls_last("capital_share_perc"), F.asc("Country"))
 
 
 def capital_share_by_code(t: WorldTables) -> DataFrame:
     """Capital share per market code, for joining with other per-market results."""
-    rows = _with_capital(t, market_base(t))
-    return rows.select(
-        "Code", round_ratio(F.col("_cpop") * F.lit(100), F.col("Population"), 2).alias("capital_share_perc")
-    )
+    return with_capital(t, market_base(t)).select("Code", capital_share_perc().alias("capital_share_perc"))
 
 
 def government_summary(t: WorldTables, min_population: int = 100000, min_countries: int = 2) -> DataFrame:
@@ -60,7 +63,7 @@ def government_summary(t: WorldTables, min_population: int = 100000, min_countri
     m = market_base(t).where(F.col("Population") >= min_population)
     profile = language_profile(t)
     rows = m.join(profile, m["Code"] == profile["CountryCode"], "inner")
-    rows = _with_capital(t, rows)
+    rows = with_capital(t, rows)
     share = F.when(
         F.col("_cpop").isNotNull(),
         F.signum(F.col("_cpop"))

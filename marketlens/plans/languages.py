@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import classify, round_ratio, scaled_whole
@@ -21,6 +21,11 @@ REACH_CLASSES = ((15, 10, "Global Reach"), (7, 15, "Regional Powerhouse"))
 REACH_DEFAULT = "Localized"
 
 
+def diversity_level(langs: Column) -> Column:
+    """The diversity level of a number of distinct languages."""
+    return classify([(langs >= n, label) for n, label in DIVERSITY_LEVELS], DIVERSITY_DEFAULT)
+
+
 def _complexity(t: WorldTables, keep_code: bool) -> DataFrame:
     m = market_base(t).select("Code", "Name", "Region")
     profile = language_profile(t)
@@ -31,7 +36,6 @@ def _complexity(t: WorldTables, keep_code: bool) -> DataFrame:
         langs, official = F.coalesce(langs, F.lit(0)), F.coalesce(official, F.lit(0))
     else:
         code = profile["CountryCode"]
-    level = classify([(langs >= n, label) for n, label in DIVERSITY_LEVELS], DIVERSITY_DEFAULT)
     structure = classify([(official >= 3, MULTI_OFFICIAL), (official == 1, SINGLE_OFFICIAL)], NO_STRUCTURE)
     return joined.select(
         "Code",
@@ -41,7 +45,7 @@ def _complexity(t: WorldTables, keep_code: bool) -> DataFrame:
         langs.cast("long").alias("language_count"),
         official.cast("long").alias("official_language_count"),
         F.when(langs > 0, round_ratio(F.col("unofficial_rows"), langs, 2)).alias("localization_risk"),
-        level.alias("language_diversity_level"),
+        diversity_level(langs).alias("language_diversity_level"),
         structure.alias("official_language_structure"),
     )
 

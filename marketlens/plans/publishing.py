@@ -6,7 +6,7 @@ is replaced as a whole and a stopped run never leaves a partial table visible.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,34 +119,30 @@ def validate_world_data(t: WorldTables, target: str) -> DataFrame:
     return out
 
 
-def market_scorecard(t: WorldTables) -> DataFrame:
+def market_scorecard(t: WorldTables, tiers: Optional[DataFrame] = None) -> DataFrame:
     """One row per market with its score, segment, tiers, classes and capital share.
 
-    Every part is one row per market keyed by Code, so the joins are key to key.
+    What follows from a market's own row is computed in one pass, which its languages and capital
+    join. Segments and `tiers`, by default those of `income_tiers`, depend on all markets and are
+    joined by Code.
     """
-    base = markets.market_base(t).select("Code", "Name")
-    score = scoring.vv_market_assessment(t).select(F.col("CountryCode").alias("Code"), "market_potential_score")
     segment = scoring.vv_market_segmentation(t).select(F.col("CountryCode").alias("Code"), "market_type")
-    tiers = income.income_tiers(t).select("Code", "income_tier", "outlier_flag")
-    density = geography.country_density(t).select("Code", "accessibility_type")
-    lang = languages.language_complexity_corrected(t).select(
-        F.col("CountryCode").alias("Code"), "language_count", "language_diversity_level"
-    )
-    capital = government.capital_share_by_code(t)
-    out = base
-    for part, how in ((score, "left"), (segment, "left"), (tiers, "left"), (density, "left"), (lang, "left"), (capital, "left")):
-        out = out.join(part, "Code", how)
-    return out.select(
+    tiers = (income.income_tiers(t) if tiers is None else tiers).select("Code", "income_tier", "outlier_flag")
+    spoken = markets.language_profile(t).select(F.col("CountryCode").alias("Code"), "langs")
+    norms = [F.col(name) for name in ("population_norm", "gnp_norm", "life_expect_norm")]
+    languages_known = F.coalesce("langs", F.lit(0)).cast("long")
+    rows = government.with_capital(t, scoring.assessment_norms(t.country)).join(spoken, "Code", "left")
+    return rows.join(segment, "Code", "left").join(tiers, "Code", "left").select(
         "Code",
         "Name",
-        "market_potential_score",
+        scoring.potential_score(*norms).alias("market_potential_score"),
         "market_type",
         "income_tier",
         "outlier_flag",
-        "accessibility_type",
-        "language_count",
-        "language_diversity_level",
-        "capital_share_perc",
+        geography.accessibility_type().alias("accessibility_type"),
+        languages_known.alias("language_count"),
+        languages.diversity_level(languages_known).alias("language_diversity_level"),
+        government.capital_share_perc().alias("capital_share_perc"),
     )
 
 
@@ -197,7 +193,9 @@ def full_market_report(t: WorldTables, target: str) -> DataFrame:
     views = build_base_views(t).select(F.lit("view").alias("kind"), F.col("view_name").alias("name"), "row_count")
     parts = [checks, views]
     for name, build in REPORT_TABLES.items():
-        back = publish(build(t), f"{target}/tables/{name}", name)
+        # The scorecard reads the tiers written before it, so that incomes are sorted once.
+        rows = market_scorecard(t, spark.table("income_tiers")) if build is market_scorecard else build(t)
+        back = publish(rows, f"{target}/tables/{name}", name)
         parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("table").alias("kind"), F.lit(name).alias("name"), "row_count"))
     published = publish_reporting_views(t, f"{target}/views").select(
         F.lit("reporting_view").alias("kind"), F.col("view_name").alias("name"), "row_count"
