@@ -35,7 +35,7 @@ LONG_WORD = 32
 #: Bytes of text walked together; their search takes some 100 times as much memory.
 WALKED_BYTES = 400_000
 #: A task forgets the words it has laid out once they have this many nodes, some 100 bytes each.
-MOST_NODES = 1_000_000
+MOST_NODES = 2_500_000
 #: No Gumbel noise exceeds this, as `_uniform` stays 2**-53 away from 1.
 MOST_NOISE = 37.0
 #: Weight of a byte piece. Only characters without a piece of their own are spelled in bytes.
