@@ -2,9 +2,10 @@
 
 import json
 import os
+from dataclasses import replace
 
 from marketlens import jobs
-from marketlens.plans import geography, government, income, languages, quality, revisions, scoring
+from marketlens.plans import geography, government, income, languages, markets, quality, revisions, scoring
 from marketlens.sources.store import latest_version, read_latest, write_version
 from marketlens.sources.world import load_revisions, load_world_tables
 
@@ -122,3 +123,11 @@ def test_full_market_report(spark, data_dir, scratch):
     assert kinds == {"quarantine", "view", "table", "reporting_view"}
     tables = {r.name: r.row_count for r in out if r.kind == "table"}
     assert tables["market_scorecard"] == jobs.market_base_count(spark, f"{data_dir}/sf0.001").collect()[0].n
+
+
+def test_shared_results_are_read_and_not_computed_again(spark, data_dir):
+    t = load_world_tables(spark, f"{data_dir}/odd")
+    ready = replace(t, city=t.city.limit(0), countrylanguage=t.countrylanguage.limit(0), profile=markets.language_profile(t), capitals=government.capital_cities(t))
+    for run in (languages.language_complexity, scoring.market_segmentation, government.capital_share, government.government_summary, quality.dangling_capitals):
+        assert same(run(ready), run(t))
+    assert same(geography.urban_concentration(ready, largest=geography.largest_cities(t)), geography.urban_concentration(t))
