@@ -24,7 +24,8 @@ from marketlens.llm.joins import small_side
 from marketlens.sources.store import shared_folder
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-_RUN_START = r"(?<![0-9])(?<![0-9][ -])"
+#: The first digit of a run. Looking back after the digit and not before it saves a look back from every other character.
+_RUN_START = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])"
 
 
 def _parts_fit(match: Column) -> Column:
@@ -40,15 +41,15 @@ def _is_phone(match: Column) -> Column:
     return F.length(F.regexp_replace(match, "[^0-9]", "")).between(8, 15)
 
 
-#: Kind, a quick test that rules out most texts, the pattern, and what its matches must pass.
+#: Kind, what every match contains, the pattern, and what its matches must pass. All but the first contain a digit.
 KINDS: tuple[tuple[str, str, str, Callable[[Column], Column]], ...] = (
     ("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda match: F.lit(True)),
-    ("ip", r"[0-9]\.[0-9]", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _parts_fit),
-    ("card", "[0-9]", rf"{_RUN_START}[0-9](?:[ -]?+[0-9]){{15,}}+", _is_card),
-    ("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    ("ip", ".", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _parts_fit),
+    ("card", "", rf"{_RUN_START}(?:[ -]?+[0-9]){{15,}}+", _is_card),
+    ("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
 #: Numbers of five digits or more, which may be identifiers.
-NUMBER = rf"{_RUN_START}[0-9](?:[ -]?+[0-9]){{4,}}+"
+NUMBER = rf"{_RUN_START}(?:[ -]?+[0-9]){{4,}}+"
 #: A context must introduce this many different seeds, and be followed by personal data this often.
 LEAST_SEEDS, TRUST, ROUNDS = 5, 0.5, 3
 #: A word, or its end, that announces a value.
@@ -57,11 +58,11 @@ LABEL = r"[^ \t-\r0-9:=]++[:=]"
 REACH, BLOCK = 80, 256
 
 
-def spans(text: Column, quick: str, pattern: str, accept: Callable[[Column], Column], kind: str) -> Column:
+def spans(text: Column, part: str, pattern: str, accept: Callable[[Column], Column], kind: str) -> Column:
     """The accepted matches as (kind, start, end, value, contexts), in code points with an exclusive end.
 
-    Contexts are hashes of what stands between a match and the one before it. Matches are placed block by
-    block, as an array that grows by one element at a time is copied each time.
+    Only texts that contain `part` are searched. Contexts are hashes of what stands between a match and the one
+    before it. Matches are placed block by block, as an array that grows by one element at a time is copied each time.
     """
 
     def length(parts: Column, first: Column) -> Column:
@@ -89,7 +90,7 @@ def spans(text: Column, quick: str, pattern: str, accept: Callable[[Column], Col
     def all_placed(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, T.let(F.split(text, pattern, -1), lambda gaps: blocks(gaps, matches))).otherwise(empty)
 
-    return F.when(text.rlike(quick), T.let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), all_placed)).otherwise(empty)
+    return F.when(F.contains(text, F.lit(part)), T.let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), all_placed)).otherwise(empty)
 
 
 def _pair(first: Column, second: Column) -> Column:
@@ -114,9 +115,11 @@ def _contexts(gap: Column) -> Column:
 def _found(docs: DataFrame, key: str) -> DataFrame:
     """Seeds and other numbers of every text, each with its context."""
     text = T.or_empty(F.col("text"))
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), text.alias("text"))
-    rows = rows.withColumn("seeds", F.concat(*[spans(F.col("text"), quick, pattern, accept, kind) for kind, quick, pattern, accept in KINDS]))
-    rows = rows.withColumn("numbers", spans(F.col("text"), "[0-9]", NUMBER, lambda match: F.lit(True), "number"))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), text.alias("text"), text.rlike("[0-9]").alias("has_digit"))
+    email, *others = [spans(F.col("text"), part, pattern, accept, kind) for kind, part, pattern, accept in KINDS]
+    number = spans(F.col("text"), "", NUMBER, lambda match: F.lit(True), "number")
+    with_digit = lambda found: F.when(F.col("has_digit"), found).otherwise(F.array())
+    rows = rows.withColumns({"seeds": F.concat(email, with_digit(F.concat(*others))), "numbers": with_digit(number)})
     rows = rows.withColumn("numbers", F.filter("numbers", lambda n: ~F.exists("seeds", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"]))))
     return rows.select("key", "text_id", "seeds", "numbers")
 

@@ -5,6 +5,7 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import personal_data
 
@@ -65,3 +66,23 @@ def test_a_text_with_many_numbers_takes_seconds(spark):
     start = time.time()
     assert personal_data.find_personal_data(docs).first().seeds == []
     assert time.time() - start < 60
+
+
+def test_numbers_are_whole_runs_of_digits(spark):
+    """Made-up runs of digits with single and double separators, beside nulls, empty and repeated texts."""
+    rng = random.Random(7)
+    scraps = ["1", "22", "333", " ", "-", ".", "  ", "x", "é", "\n"]
+    texts = [None, "", "no digit", "12345", "12345", *("".join(rng.choices(scraps, k=rng.randrange(1, 30))) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    text = F.coalesce("text", F.lit(""))
+    numbers = personal_data.spans(text, "", personal_data.NUMBER, lambda match: F.lit(True), "number")
+    found = {r.doc_id: [(n.start, n.end) for n in r.numbers] for r in docs.select("doc_id", numbers.alias("numbers")).collect()}
+    runs = [[m.span() for m in re.finditer("[0-9](?:[ -]?[0-9])*", text or "")] for text in texts]
+    digits = lambda text, start, end: len(re.sub("[^0-9]", "", text[start:end]))
+    assert found == {i: [run for run in runs[i] if digits(text, *run) >= 5] for i, text in enumerate(texts)}
+
+
+def test_one_search_for_a_digit_decides_for_all_kinds_of_numbers(spark):
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    plan = personal_data._found(docs, "doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"RLIKE\((coalesce\()?text", plan)) == 1
