city_ranks_all_countries: rank cities where the join with countries needs them

Symptom: Ranking cities within countries wrote six times as many bytes to shuffles as the tables hold, and moved every city twice.
Evidence: Over 0.09 GB, 556 MB were written and 620 MB read in shuffles. Distinct populations were counted, sorted and joined back to the cities, which then moved again to meet their countries.
Fix: Countries with up to 500,000 cities are ranked by a window over the country, and the join with countries finds the cities in place. Larger countries are still ranked by counts, spread over many tasks; adaptive execution drops that part if there are none. scenario_market_scores, which has few large groups, keeps ranking by counts alone.
Effect: at 1 GB of input CPU 921 -> 662 s, shuffle 5.71 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.93 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4400 -> 2925 s, shuffle 35.08 -> 18.13 GB, spill 0.10 -> 0.00 GB, read 6.23 -> 11.60 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 822 -> 504 MB; with hot keys, at 1 GB of input CPU 884 -> 605 s, shuffle 5.25 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.87 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -317,9 +317,30 @@ def exclusive_prefixes(
     return rows.join(carried, cond, "inner").select(*df.columns, *combined)
 
 
-def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str = "ranking") -> DataFrame:
+def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str = "ranking", together: int = 0) -> DataFrame:
     """rank() of `value` descending within `group`, NULLs last, for groups of any size.
 
+    Groups of up to `together` rows are ranked by a window. That deals the rows out by
+    `group`, so it suits many groups and a later join on `group`, which need not move the
+    rows again. Larger groups are ranked by counts (`_rank_by_counts`), without bringing
+    their rows together; where there are none, adaptive execution leaves that part out. The
+    list of them has at most one row for `together` rows of `df`, so it is broadcast.
+    """
+    if not together:
+        return _rank_by_counts(df, group, value, out)
+    shared_folder(df.sparkSession)
+    keys = [f"_g{i}" for i in range(len(group))]
+    sizes = df.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(F.count(F.lit(1)).alias("_rows"))
+    large = F.broadcast(sizes.where(F.col("_rows") > together).select(*keys).checkpoint())
+    same = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    best_first = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))
+    ranked = df.join(large, same, "left_anti").withColumn(out, F.rank().over(best_first))
+    return ranked.unionByName(_rank_by_counts(df.join(large, same, "left_semi"), group, value, out))
+
+
+def _rank_by_counts(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
+    """`rank_within_groups` for groups that may be too large for one task.
+
     A row's rank is one plus the rows of its group with a larger value: rows are
     counted per (group, value), the counts are summed over larger values with
     `exclusive_prefix`, and the ranks are joined back on (group, value). Up to

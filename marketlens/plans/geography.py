@@ -112,13 +112,17 @@ def urban_concentration(t: WorldTables, threshold: float = 35, largest: Optional
     return out.orderBy(F.desc_nulls_last("avg_concentration_perc"), F.asc("Continent"))
 
 
+#: Cities of one country that a single task ranks.
+CITIES_TOGETHER = 500_000
+
+
 def city_ranks_all_countries(t: WorldTables) -> DataFrame:
     """Rank of every city within its country by population, and its share.
 
     A city's rank is one plus the number of cities of its country with a larger
-    population (`rank_within_groups`). Cities are ranked before they meet their countries,
-    so they are dealt out by country and population, not by country alone, and a country
-    that holds a large share of all cities is spread over many tasks.
+    population (`rank_within_groups`). Cities are ranked before they meet their countries:
+    the ranking deals them out by country already, so that the join moves only the
+    countries. A country with more than `CITIES_TOGETHER` cities is spread over many tasks.
     """
     country = t.country.select(
         F.col("Code").alias("CountryCode"),
@@ -132,7 +136,7 @@ def city_ranks_all_countries(t: WorldTables) -> DataFrame:
         F.col("Population").alias("CityPopulation"),
         F.col("CountryCode").alias("_cc"),
     )
-    ranked = rank_within_groups(cities.where(F.col("_cc").isNotNull()), ["_cc"], "CityPopulation")
+    ranked = rank_within_groups(cities.where(F.col("_cc").isNotNull()), ["_cc"], "CityPopulation", together=CITIES_TOGETHER)
     ranked = ranked.join(country, F.col("_cc") == F.col("CountryCode"), "inner")
     return ranked.select(
         "CityID",

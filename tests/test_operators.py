@@ -1,7 +1,9 @@
 """Operators against brute-force versions on small rows the tests build."""
 
+from collections import Counter
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -176,3 +178,24 @@ def test_ranks_too_many_to_broadcast(spark, monkeypatch):
     few = sorted(map(tuple, rank_within_groups(df, ["g"], "v").collect()))
     monkeypatch.setattr(ranking, "BROADCAST_RANKS", 3)
     assert sorted(map(tuple, rank_within_groups(df, ["g"], "v").collect())) == few
+    assert sorted(map(tuple, rank_within_groups(df, ["g"], "v", together=20).collect())) == few
+
+
+@pytest.mark.parametrize("together", [0, 40, 1000])
+def test_groups_of_all_sizes_are_ranked_alike(spark, together):
+    """NULL groups and values, ties, and rows that appear twice."""
+    rows = [(i // 2, [None, "a", "b", "c"][min(i % 7, 3)], None if i % 5 == 0 else i * 37 % 11) for i in range(100)] * 2
+    df = spark.createDataFrame(rows, "id long, g string, v long")
+    key = lambda v: -1 if v is None else v
+    want = [(i, g, v, 1 + sum(g2 == g and key(v2) > key(v) for _, g2, v2 in rows)) for i, g, v in rows]
+    assert Counter(map(tuple, rank_within_groups(df, ["g"], "v", together=together).collect())) == Counter(want)
+    assert rank_within_groups(df.limit(0), ["g"], "v", together=together).collect() == []
+
+
+def test_ranked_rows_stay_where_they_are_for_a_join_on_their_group(spark):
+    df = spark.range(60).selectExpr("id", "id % 2 AS g", "id div 4 AS v")
+    names = spark.range(2).selectExpr("id AS g", "'name' AS name").hint("merge")
+    joined = rank_within_groups(df, ["g"], "v", together=1000).join(names, "g")
+    assert len(joined.collect()) == 60
+    final = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 2
